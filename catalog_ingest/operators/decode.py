@@ -193,12 +193,17 @@ def _unknown_key_flag(product: T.StructType, root: Column) -> Column:
 
 
 def decode_strict(df: DataFrame, unknown_keys: str = "reject", product: T.StructType = PRODUCT,
-                  value_col: str = "value", keep_parse: bool = False) -> DataFrame:
+                  value_col: str = "value", keep_parse: bool = False,
+                  flag_unknown_keys: bool = False) -> DataFrame:
     """Add ``status``, ``reason`` and the typed product fields.
 
     ``unknown_keys``: ``reject`` (a key outside the schema rejects the record)
     or ``ignore`` (such keys are skipped, as the continuous table sync reads).
-    Fields are NULL unless the record is accepted.
+    Fields are NULL unless the record is accepted. ``flag_unknown_keys`` adds
+    ``has_unknown_keys`` so one decode can answer for both policies: under
+    ``reject`` a record is rejected as ``unknown_key`` exactly when it is an
+    object with unknown keys whose reason under ``ignore`` is a field error or
+    none.
     """
     if unknown_keys not in ("reject", "ignore"):
         raise ValueError("unknown_keys must be 'reject' or 'ignore'")
@@ -207,7 +212,7 @@ def decode_strict(df: DataFrame, unknown_keys: str = "reject", product: T.Struct
     root = F.col(_JSON)
     staged = _stage_tokens(df, product, root, _root_kind(F.col(_START), root))
     leaf_values, leaf_errors = _strict_leaves(product)
-    unknown = _unknown_key_flag(product, root) if unknown_keys == "reject" else F.lit(False)
+    unknown = _unknown_key_flag(product, root)
     staged = staged.withColumns({f"_r:{n}": c for n, c in leaf_values.items()})
     staged = staged.withColumns({f"_e:{n}": c for n, c in leaf_errors.items()})
     staged = stage(staged.withColumn("_d:unknown", unknown)
@@ -218,7 +223,7 @@ def decode_strict(df: DataFrame, unknown_keys: str = "reject", product: T.Struct
     staged = stage(staged.drop(*[c for c in staged.columns if c[:3] in ("_r:", "_e:")]))
     raw = F.col(value_col)
     field_error = F.col("`_d:field_error`")
-    unknown = F.col("`_d:unknown`")
+    unknown = F.col("`_d:unknown`") if unknown_keys == "reject" else F.lit(False)
     reason = (F.when(raw.isNull(), F.lit("null_value"))
               .when(F.col(_SIZE) == 0, F.lit("empty"))
               .when(~F.col(_UTF8) | root.isNull(), F.lit("unreadable"))
@@ -232,6 +237,8 @@ def decode_strict(df: DataFrame, unknown_keys: str = "reject", product: T.Struct
               .otherwise(F.lit(ACCEPTED)))
     staged = staged.withColumn("status", status)
     ok = F.col("status") == ACCEPTED
+    if flag_unknown_keys:
+        staged = staged.withColumn("has_unknown_keys", (_k("$") == J.OBJECT) & F.col("`_d:unknown`"))
     staged = stage(staged)
     out = staged.withColumns({f.name: F.when(ok, F.col(f"`_v:{f.name}`")).cast(f.dataType)
                               for f in product.fields})
