@@ -56,12 +56,26 @@ def read_kafka_snapshot(spark: SparkSession, bootstrap_servers: str, topic: str,
     return reader.load()
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
                       ) -> DataFrame:
-    """A topic dump folder as a stream; new files are new records."""
+    """A topic dump as a stream; new files in the folder are new records.
+
+    ``path`` is a folder of Parquet files, or a single Parquet file, which
+    is then watched inside its folder by name.
+    """
     reader = spark.readStream.schema(TOPIC)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if _is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
