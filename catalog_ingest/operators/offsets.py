@@ -9,6 +9,63 @@ from catalog_ingest.operators.ordered import running_max_before, with_neighbors
 from catalog_ingest.schema import RECORD_KEY
 from catalog_ingest.sources.topic import distinct_records
 
+# Reference results in SQL (DuckDB dialect) over the tables as views; the
+# tests compare the Spark operators with them.
+PARTITION_THROUGHPUT_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp",
+         octet_length(value) AS b
+  FROM product_topic)
+SELECT topic, "partition", count(*) AS records, coalesce(sum(b), 0) AS bytes,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+       count(*) / greatest(1.0, (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 1e6)
+         AS records_per_second,
+       count(*) / sum(count(*)) OVER (PARTITION BY topic) AS share
+FROM d GROUP BY topic, "partition"
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM product_topic),
+l AS (SELECT topic, "partition", "offset",
+             lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM o)
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM l WHERE prev IS NOT NULL AND "offset" > prev + 1
+UNION ALL
+SELECT topic, "partition", 0 AS gap_start, min("offset") - 1 AS gap_end, min("offset") AS missing
+FROM o GROUP BY topic, "partition" HAVING min("offset") > 0
+"""
+
+_LATEST_COMMITS_SQL = """
+ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM product_topic GROUP BY ALL),
+latest AS (SELECT group_id, topic, "partition", arg_max(committed_offset, (commit_time, committed_offset))
+                  AS committed_offset FROM offset_commits GROUP BY ALL),
+rows AS (SELECT g.group_id, e.topic, e."partition", e.end_offset, l.committed_offset
+         FROM (SELECT DISTINCT group_id, topic FROM offset_commits) g JOIN ends e USING (topic)
+         LEFT JOIN latest l ON l.group_id = g.group_id AND l.topic = e.topic AND l."partition" = e."partition")
+"""
+
+CONSUMER_LAG_SQL = "WITH " + _LATEST_COMMITS_SQL + """
+SELECT group_id, topic, "partition", end_offset, committed_offset,
+       CASE WHEN committed_offset BETWEEN 0 AND end_offset THEN end_offset - committed_offset
+            ELSE end_offset END AS lag
+FROM rows
+"""
+
+RESTART_POSITIONS_SQL = "WITH " + _LATEST_COMMITS_SQL + """
+SELECT group_id, topic, "partition",
+       CASE WHEN committed_offset BETWEEN 0 AND end_offset THEN committed_offset ELSE 0 END AS start_offset,
+       CASE WHEN committed_offset BETWEEN 0 AND end_offset THEN 'committed' ELSE 'earliest' END AS source,
+       end_offset - CASE WHEN committed_offset BETWEEN 0 AND end_offset THEN committed_offset ELSE 0 END
+         AS pending
+FROM rows
+"""
+
+COMMITTED_POSITIONS_SQL = """
+SELECT 'catalog-sync' AS group_id, topic, "partition", max("offset") + 1 AS next_offset,
+       count(DISTINCT "offset") AS records
+FROM product_topic GROUP BY topic, "partition"
+"""
+
 
 def partition_ends(records: DataFrame) -> DataFrame:
     """end_offset = greatest offset + 1 per (topic, partition)."""

@@ -262,3 +262,9 @@ def archive_reload(spark, data_dir):
     fields = ["id", "name", "category", "priceInfo", "stock", "available", "createdDate", "updatedDate",
               "expiryDate"]
     return A.reload_records(read_archive_lines(spark, data_dir), fields)
+
+
+def null_profile(spark, data_dir):
+    """Missing values per column of the stored table, in one pass over it."""
+    from catalog_ingest.operators.quality import null_profile as profile
+    return profile(read_product_rows(spark, data_dir).select(*RELATIONAL.fieldNames()))
