@@ -27,6 +27,17 @@ from catalog_ingest.functions.text import BOM, strip_bom
 from catalog_ingest.schema import PRIMITIVE_DEFAULTS, PRODUCT
 from catalog_ingest.session import ensure_decoding_conf
 
+# Building the decoding expressions takes thousands of calls into the JVM;
+# they depend only on the schema and the mode, so each set is built once per
+# process and reused by every DataFrame that decodes.
+_EXPRESSIONS: dict = {}
+
+
+def _memo(key, build):
+    if key not in _EXPRESSIONS:
+        _EXPRESSIONS[key] = build()
+    return _EXPRESSIONS[key]
+
 ACCEPTED, DROPPED, REJECTED = "accepted", "dropped", "rejected"
 REASONS = ["null_value", "empty", "unreadable", "not_object", "unknown_key",
            "bad_type", "out_of_range", "bad_date"]
@@ -73,19 +84,28 @@ def stage(df: DataFrame) -> DataFrame:
 
 
 def _stage_tokens(df: DataFrame, product: T.StructType, root: Column,
-                  root_kind: Column) -> DataFrame:
-    """Extract every leaf token once, then classify its kind once."""
-    tok = {}
-    for f in product.fields:
-        tok[f"_t:{f.name}"] = F.variant_get(root, f"$['{f.name}']", "variant")
-        if isinstance(f.dataType, T.StructType):
-            for sub in f.dataType.fields:
-                tok[f"_t:{f.name}.{sub.name}"] = F.variant_get(
-                    root, f"$['{f.name}']['{sub.name}']", "variant")
+                  root_kind: Column, mode: str) -> DataFrame:
+    """Extract every leaf token once, then classify its kind once.
+
+    ``root`` and ``root_kind`` must be the same expressions for a given
+    ``mode`` (they are cached under it).
+    """
+    def build():
+        tok = {}
+        for f in product.fields:
+            tok[f"_t:{f.name}"] = F.variant_get(root, f"$['{f.name}']", "variant")
+            if isinstance(f.dataType, T.StructType):
+                for sub in f.dataType.fields:
+                    tok[f"_t:{f.name}.{sub.name}"] = F.variant_get(
+                        root, f"$['{f.name}']['{sub.name}']", "variant")
+        schemas = {f"_s:{k[3:]}": J.token_schema(F.col(f"`{k}`")) for k in tok}
+        kinds = {f"_k:{k[3:]}": J.kind_from_schema(F.col(f"`_s:{k[3:]}`")) for k in tok}
+        kinds["_k:$"] = root_kind
+        return tok, schemas, kinds
+
+    tok, schemas, kinds = _memo(("tokens", product.json(), mode), build)
     df = df.withColumns(tok)
-    df = stage(df.withColumns({f"_s:{k[3:]}": J.token_schema(F.col(f"`{k}`")) for k in tok}))
-    kinds = {f"_k:{k[3:]}": J.kind_from_schema(F.col(f"`_s:{k[3:]}`")) for k in tok}
-    kinds["_k:$"] = root_kind
+    df = stage(df.withColumns(schemas))
     df = df.withColumns(kinds)
     return stage(df.drop(*[c for c in df.columns if c.startswith("_s:")]))
 
@@ -168,6 +188,11 @@ def _strict_fields(product: T.StructType) -> tuple[dict[str, Column], list[Colum
     return values, errors
 
 
+def _fields_and_error(product: T.StructType) -> tuple[dict[str, Column], Column]:
+    values, errors = _strict_fields(product)
+    return values, _earliest(errors)
+
+
 def _earliest(errors: list[Column]) -> Column:
     """The field error that ranks first among bad_type, out_of_range, bad_date."""
     out = None
@@ -210,15 +235,15 @@ def decode_strict(df: DataFrame, unknown_keys: str = "reject", product: T.Struct
     if _JSON not in df.columns:
         df = parse_payload(df, value_col)
     root = F.col(_JSON)
-    staged = _stage_tokens(df, product, root, _root_kind(F.col(_START), root))
-    leaf_values, leaf_errors = _strict_leaves(product)
-    unknown = _unknown_key_flag(product, root)
+    staged = _stage_tokens(df, product, root, _root_kind(F.col(_START), root), "strict")
+    leaf_values, leaf_errors = _memo(("leaves", product.json()), lambda: _strict_leaves(product))
+    unknown = _memo(("unknown", product.json()), lambda: _unknown_key_flag(product, root))
     staged = staged.withColumns({f"_r:{n}": c for n, c in leaf_values.items()})
     staged = staged.withColumns({f"_e:{n}": c for n, c in leaf_errors.items()})
     staged = stage(staged.withColumn("_d:unknown", unknown)
                    .drop(*[c for c in staged.columns if c.startswith("_t:")]))
-    values, errors = _strict_fields(product)
-    staged = staged.withColumn("_d:field_error", _earliest(errors))
+    values, field_error_expr = _memo(("fields", product.json()), lambda: _fields_and_error(product))
+    staged = staged.withColumn("_d:field_error", field_error_expr)
     staged = staged.withColumns({f"_v:{name}": col for name, col in values.items()})
     staged = stage(staged.drop(*[c for c in staged.columns if c[:3] in ("_r:", "_e:")]))
     raw = F.col(value_col)
@@ -255,7 +280,16 @@ def decode_lenient(df: DataFrame, product: T.StructType = PRODUCT, value_col: st
         df = parse_payload(df, value_col)
     # A byte-order mark means the text does not start with an object.
     root = F.when(~F.col(_BOM), F.col(_JSON))
-    staged = _stage_tokens(df, product, root, _root_kind(F.col(_START), root))
+    staged = _stage_tokens(df, product, root, _root_kind(F.col(_START), root), "lenient")
+    cols = _memo(("lenient", product.json(), prefix), lambda: _lenient_columns(product, prefix))
+    out = staged.withColumns(cols)
+    drop = [c for c in out.columns if c.startswith("_t:") or c.startswith("_k:")]
+    if not keep_parse:
+        drop += [c for c in INTERNAL if c in out.columns]
+    return out.drop(*drop)
+
+
+def _lenient_columns(product: T.StructType, prefix: str) -> dict[str, Column]:
     is_object = _k("$") == J.OBJECT
     cols = {}
     for f in product.fields:
@@ -265,17 +299,15 @@ def decode_lenient(df: DataFrame, product: T.StructType = PRODUCT, value_col: st
                                        s.dataType).alias(s.name) for s in dtype.fields]
             v = F.when(kind == J.OBJECT, F.struct(*leaves))
         elif isinstance(dtype, T.ArrayType):
-            v, _ = J.read_array(x, kind, dtype, strict=False)
+            v, e = J.read_array(x, kind, dtype, strict=False)
+            v = F.when(e.isNull(), v)
         elif isinstance(dtype, T.MapType):
-            v, _ = J.read_string_map(x, kind)
+            v, e = J.read_string_map(x, kind)
+            v = F.when(e.isNull(), v)
         else:
             v = J.lenient_scalar(x, kind, dtype)
         cols[prefix + f.name] = F.when(is_object, v).cast(dtype)
-    out = staged.withColumns(cols)
-    drop = [c for c in out.columns if c.startswith("_t:") or c.startswith("_k:")]
-    if not keep_parse:
-        drop += [c for c in INTERNAL if c in out.columns]
-    return out.drop(*drop)
+    return cols
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalog_ingest.session import checkpoint_root
+
 SEG = "_range_id"
 
 
@@ -21,8 +23,20 @@ def default_ranges(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _ranged(df: DataFrame, keys: list[str], order: list[str], n: int) -> DataFrame:
-    return df.repartitionByRange(n, *keys, *order).withColumn(SEG, F.spark_partition_id())
+def ranged(df: DataFrame, keys: list, order: list, n: int) -> DataFrame:
+    """Range-partition on (keys, order), tag rows with their range, and
+    materialise the result with a reliable checkpoint.
+
+    The range of a row depends on sampled boundaries, so the tagged rows
+    must be read back rather than recomputed when they are used twice (for
+    the rows and for the per-range edge table), or after a lost executor.
+    """
+    checkpoint_root(df.sparkSession)
+    tagged = df.repartitionByRange(n, *keys, *order).withColumn(SEG, F.spark_partition_id())
+    return tagged.checkpoint(eager=True)
+
+
+_ranged = ranged
 
 
 def _same(keys: list[str], left: str) -> Column:

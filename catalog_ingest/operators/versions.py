@@ -61,10 +61,8 @@ def version_numbers(versions: DataFrame) -> DataFrame:
     order minus the position of the id's first version: ``zipWithIndex``
     expressed with range partitioning and a per-range count table.
     """
-    from catalog_ingest.operators.ordered import SEG, default_ranges
-    n = default_ranges(versions)
-    r = (versions.repartitionByRange(n, "id", *HISTORY_ORDER)
-         .withColumn(SEG, F.spark_partition_id()))
+    from catalog_ingest.operators.ordered import SEG, default_ranges, ranged
+    r = ranged(versions, ["id"], HISTORY_ORDER, default_ranges(versions))
     w = Window.partitionBy(SEG).orderBy("id", *HISTORY_ORDER)
     r = r.withColumn("_pos_in_range", F.row_number().over(w))
     counts = r.groupBy(SEG).agg(F.count(F.lit(1)).alias("_n"))
