@@ -50,7 +50,9 @@ def parse_strict(spark, data_dir):
 
 
 def parse_strict_ignore_unknown(spark, data_dir):
-    return R.strict_records(_topic(spark, data_dir), unknown_keys="ignore")
+    s = R.strict_records(_topic(spark, data_dir), unknown_keys="ignore")
+    return s.select(*RECORD_KEY, "id", "name", "category", "tags", "createdDate", "updatedDate", "priceInfo",
+                    "available", "stock", "weight", "discount", "expiryDate")
 
 
 def quarantine_rejected(spark, data_dir):
