@@ -2,7 +2,7 @@
 
 The payload is parsed once into a VARIANT, which keeps each token's kind
 (string, integer, fraction, boolean, object, array, null). The readers below
-turn one leaf into a typed column under two contracts:
+turn one leaf into a typed column under two sets of rules:
 
 * strict: quoted numbers read as numbers, fractions truncate in integer
   fields, dates as ``[y,m,d]``, ``yyyy-mm-dd`` or an epoch-day integer; every
@@ -74,7 +74,7 @@ def _first_error(pairs: list[tuple[Column, str]]) -> Column:
 # ---------------------------------------------------------------- scalars
 
 def strict_scalar(x: Column, kind: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(value, error) for one scalar leaf under the strict contract.
+    """(value, error) for one scalar leaf under the strict rules.
 
     The value is only meaningful when the error is NULL and the token is
     present; callers gate it (after materialising both) and apply defaults,
@@ -112,7 +112,7 @@ def strict_scalar(x: Column, kind: Column, dtype: T.DataType) -> tuple[Column, C
 
 
 def lenient_scalar(x: Column, kind: Column, dtype: T.DataType) -> Column:
-    """Value of one scalar leaf under the lenient contract (NULL when unfit)."""
+    """Value of one scalar leaf under the lenient rules (NULL when unfit)."""
     if isinstance(dtype, T.LongType):
         return F.when(kind == INTEGER, as_type(x, "bigint"))
     if isinstance(dtype, T.IntegerType):

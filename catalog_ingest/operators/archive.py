@@ -12,7 +12,7 @@ from catalog_ingest.operators.ordered import running_max_before
 from catalog_ingest.schema import RECORD_KEY
 from catalog_ingest.sources.topic import distinct_records
 
-# Reference result in SQL (DuckDB dialect), used by the tests.
+# Expected result in SQL (DuckDB dialect), used by the tests.
 REPLAY_DUPLICATES_SQL = """
 SELECT lower(sha256(line)) AS line_sha256, count(DISTINCT file_path) AS files, count(*) AS copies
 FROM archive_lines GROUP BY line HAVING count(DISTINCT file_path) >= 2

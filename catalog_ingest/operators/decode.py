@@ -2,7 +2,7 @@
 
 ``parse_payload`` parses each payload once into a VARIANT. ``decode_strict``
 and ``decode_lenient`` then read the 21 product fields from it under the two
-contracts the catalog uses:
+rules the catalog uses:
 
 * lenient (typed JSON export): no record is dropped; a field that cannot be
   read is NULL, and a payload that is not one JSON object gives all NULLs.

@@ -9,7 +9,7 @@ from catalog_ingest.operators.ordered import running_max_before, with_neighbors
 from catalog_ingest.schema import RECORD_KEY
 from catalog_ingest.sources.topic import distinct_records
 
-# Reference results in SQL (DuckDB dialect) over the tables as views; the
+# Expected results in SQL (DuckDB dialect) over the tables as views; the
 # tests compare the Spark operators with them.
 PARTITION_THROUGHPUT_SQL = """
 WITH d AS (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Reference result in SQL (DuckDB dialect) for the stored table, used by the tests.
+# Expected result in SQL (DuckDB dialect) for the stored table, used by the tests.
 NULL_PROFILE_SQL_TEMPLATE = """
 SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count("{c}") AS nulls,
        {null_text} AS null_text,

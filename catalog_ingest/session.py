@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # JSON objects with a repeated key keep the last value, as the payload
-# contract requires; Spark's JSON-to-variant parser rejects them otherwise.
+# format requires; Spark's JSON-to-variant parser rejects them otherwise.
 DECODING_CONF = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 

@@ -31,7 +31,6 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.checkpoint.dir", scratch + "/checkpoints")
                .config("spark.sql.warehouse.dir", scratch + "/warehouse")
-               .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}/derby")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -1,4 +1,4 @@
-"""Plain-Python decoder used by the tests as an independent oracle.
+"""Plain-Python decoder used by the tests as an independent check.
 
 It restates the decoding rules record by record with the standard ``json``
 module so that the Spark implementation (which never leaves the JVM) can be

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Row
 
-import reference_decoder as rd
+import plain_decoder as rd
 from catalog_ingest.operators.decode import decode_lenient, decode_strict
 from catalog_ingest.schema import TOPIC
 from catalog_ingest.sources.topic import read_topic_snapshot, topic_path

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-import reference_decoder as rd
+import plain_decoder as rd
 from catalog_ingest.operators.encode import pack_struct_columns, to_relational, unpack_struct_columns
 from catalog_ingest.plans import jobs
 from catalog_ingest.schema import PRODUCT, RELATIONAL, TOPIC

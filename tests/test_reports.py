@@ -10,7 +10,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-import reference_decoder as rd
+import plain_decoder as rd
 from catalog_ingest.operators.archive import REPLAY_DUPLICATES_SQL
 from catalog_ingest.operators.offsets import (COMMITTED_POSITIONS_SQL, CONSUMER_LAG_SQL, OFFSET_GAPS_SQL,
                                               PARTITION_THROUGHPUT_SQL, RESTART_POSITIONS_SQL)
