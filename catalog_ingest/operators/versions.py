@@ -57,19 +57,27 @@ def version_history(versions: DataFrame, cols: list[str]) -> DataFrame:
 def version_numbers(versions: DataFrame) -> DataFrame:
     """``version_no`` per version (1-based in history order), skew-safe.
 
-    Computed as a global position in (id, timestamp, partition, offset)
-    order minus the position of the id's first version: ``zipWithIndex``
-    expressed with range partitioning and a per-range count table.
+    Rows are range-partitioned on (id, timestamp, partition, offset) and
+    numbered within (range, id). Only the first id of a range can have
+    versions in earlier ranges; their number comes from a table with one row
+    per range (first id, last id, rows of the last id), which is bounded by
+    the number of ranges and broadcast. No join or window ever groups all
+    versions of one id.
     """
     from catalog_ingest.operators.ordered import SEG, default_ranges, ranged
     r = ranged(versions, ["id"], HISTORY_ORDER, default_ranges(versions))
-    w = Window.partitionBy(SEG).orderBy("id", *HISTORY_ORDER)
-    r = r.withColumn("_pos_in_range", F.row_number().over(w))
-    counts = r.groupBy(SEG).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)  # one row per range
-    offsets = counts.select(SEG, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    r = r.join(F.broadcast(offsets), SEG).withColumn("_pos", F.col("_base") + F.col("_pos_in_range"))
-    first_pos = r.groupBy("id").agg(F.min("_pos").alias("_first"))
-    return (r.join(first_pos, "id")
-            .withColumn("version_no", (F.col("_pos") - F.col("_first") + 1).cast("int"))
-            .drop("_pos_in_range", "_base", "_pos", "_first", SEG))
+    w = Window.partitionBy(SEG, "id").orderBy(*HISTORY_ORDER)
+    r = r.withColumn("_n_in_range", F.row_number().over(w))
+    per_id = r.groupBy(SEG, "id").agg(F.count(F.lit(1)).alias("_cnt"))
+    edges = per_id.groupBy(SEG).agg(F.min("id").alias("_first_id"),
+                                    F.max_by(F.struct("id", "_cnt"), "id").alias("_last"))
+    by_last = Window.partitionBy("_last.id").orderBy(SEG)  # rows: one per range
+    edges = edges.withColumn("_cum", F.sum("_last._cnt").over(by_last))
+    ordered = Window.orderBy(SEG)
+    edges = edges.select(
+        SEG, "_first_id",
+        F.when(F.lag("_last.id").over(ordered) == F.col("_first_id"),
+               F.lag("_cum").over(ordered)).otherwise(F.lit(0)).alias("_carry"))
+    r = r.join(F.broadcast(edges), SEG)
+    number = F.col("_n_in_range") + F.when(F.col("id") == F.col("_first_id"), F.col("_carry")).otherwise(0)
+    return r.withColumn("version_no", number.cast("int")).drop("_n_in_range", "_first_id", "_carry", SEG)

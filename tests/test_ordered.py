@@ -39,3 +39,15 @@ def test_hot_key_spreads_over_ranges(spark):
     df = _skewed(spark)
     ranged = df.repartitionByRange(7, "k", "o").withColumn("r", F.spark_partition_id())
     assert ranged.where("k = 1").select("r").distinct().count() > 1
+
+
+def test_version_numbers_with_hot_id(spark):
+    from catalog_ingest.operators.versions import version_numbers
+    rows = [(1, i // 3, i % 3, i) for i in range(300)]
+    rows += [(k, i, 0, 1000 + k * 10 + i) for k in range(2, 40) for i in range(k % 4 + 1)]
+    df = spark.createDataFrame(rows, "id long, ts long, partition int, offset long").withColumn(
+        "timestamp", F.timestamp_seconds("ts"))
+    got = version_numbers(df).select("id", "offset", "version_no")
+    w = Window.partitionBy("id").orderBy("timestamp", "partition", "offset")
+    exp = df.select("id", "offset", F.row_number().over(w).alias("version_no"))
+    assert sorted(got.collect()) == sorted(exp.collect())
