@@ -1,0 +1,74 @@
+"""One strictly decoded copy of the topic, shared by the reports.
+
+Decoding is the expensive step of every report. The distinct records are
+decoded once (unknown keys ignored, with a flag telling which records hold
+unknown keys, from which the rejecting policy follows exactly), written as
+Parquet under ``spark.checkpoint.dir`` and read back by every report on the
+same input. The copy is keyed by a fingerprint of the input files (path,
+size, modification time), so a changed topic is decoded again.
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from catalog_ingest.operators.decode import ACCEPTED, REJECTED, decode_strict
+from catalog_ingest.schema import PRODUCT_FIELDS, RECORD_KEY
+from catalog_ingest.session import checkpoint_root
+from catalog_ingest.sources.topic import distinct_records, topic_snapshot
+
+FIELD_ERRORS = ("bad_type", "out_of_range", "bad_date")
+
+
+def _fingerprint(spark: SparkSession, df: DataFrame) -> str:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for path in sorted(df.inputFiles()):
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        st = p.getFileSystem(conf).getFileStatus(p)
+        parts.append(f"{path}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()[:24]
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def decoded_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct topic records with both strict readings and the typed fields.
+
+    Columns: topic, partition, offset, timestamp, value, ``status`` and
+    ``reason`` (unknown keys rejected), ``status_ignore`` and
+    ``reason_ignore`` (unknown keys ignored), and the 21 product fields as
+    the ignoring policy types them (NULL unless accepted there).
+    """
+    src = topic_snapshot(spark, data_dir)
+    target = f"{checkpoint_root(spark)}/decoded-topic/{_fingerprint(spark, src)}"
+    if not _exists(spark, f"{target}/_SUCCESS"):
+        d = decode_strict(src, unknown_keys="ignore", flag_unknown_keys=True)
+        unknown = F.coalesce(F.col("has_unknown_keys"), F.lit(False))
+        to_reject = unknown & (F.col("reason").isNull() | F.col("reason").isin(*FIELD_ERRORS))
+        out = d.select(
+            *RECORD_KEY, "timestamp", "value",
+            F.when(to_reject, F.lit(REJECTED)).otherwise(F.col("status")).alias("status"),
+            F.when(to_reject, F.lit("unknown_key")).otherwise(F.col("reason")).alias("reason"),
+            F.col("status").alias("status_ignore"), F.col("reason").alias("reason_ignore"),
+            *PRODUCT_FIELDS)
+        distinct_records(out).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def strict_view(decoded: DataFrame, unknown_keys: str = "reject") -> DataFrame:
+    """Accepted records under one policy, with fields NULL elsewhere."""
+    status = "status" if unknown_keys == "reject" else "status_ignore"
+    return decoded.where(F.col(status) == ACCEPTED)
+
+
+def accepted_flag(unknown_keys: str = "reject") -> Column:
+    return F.col("status" if unknown_keys == "reject" else "status_ignore") == ACCEPTED

@@ -21,6 +21,7 @@ from catalog_ingest.operators.encode import encode_messages, to_relational, unpa
 from catalog_ingest.operators.generate import generate_products
 from catalog_ingest.operators.versions import accepted_versions, latest_versions
 from catalog_ingest.schema import DEFAULT_TOPIC, PRODUCT, PRODUCT_FIELDS, RECORD_KEY, RELATIONAL
+from catalog_ingest.plans.decoded import decoded_topic
 from catalog_ingest.session import new_work_dir
 from catalog_ingest.sinks.files import discard, write_text_archive
 from catalog_ingest.sinks.table import ProductTable
@@ -63,11 +64,10 @@ def topic_to_table(spark: SparkSession, data_dir: str, quarantine_mode: bool = T
     with their reason; otherwise the first rejected record fails the job.
     """
     work = out or new_work_dir(spark, "topic-to-table")
-    decoded = decode_strict(topic_snapshot(spark, data_dir))
+    decoded = decoded_topic(spark, data_dir)
     if not quarantine_mode:
         decoded = decoded.where(F.assert_true(F.col("status") != REJECTED,
                                               "rejected record in topic").isNull())
-    decoded = distinct_records(decoded.select(*RECORD_KEY, "status", "reason", "value", *PRODUCT_FIELDS))
     decoded = decoded.persist()
     try:
         load = decoded.where((F.col("status") == ACCEPTED) & F.col("id").isNotNull())

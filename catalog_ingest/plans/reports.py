@@ -13,7 +13,9 @@ from catalog_ingest.operators.encode import flatten_products as _flatten
 from catalog_ingest.operators.encode import pack_struct_columns as _pack
 from catalog_ingest.operators.encode import to_relational as _to_relational
 from catalog_ingest.operators.encode import unpack_struct_columns as _unpack
-from catalog_ingest.operators.versions import accepted_versions, latest_versions
+from catalog_ingest.functions.text import payload_text as text_of
+from catalog_ingest.operators.versions import latest_versions
+from catalog_ingest.plans.decoded import decoded_topic, strict_view
 from catalog_ingest.schema import PRODUCT_FIELDS, RECORD_KEY, RELATIONAL
 from catalog_ingest.sources.tables import read_archive_lines, read_offset_commits, read_product_rows
 from catalog_ingest.sources.topic import distinct_records, topic_snapshot
@@ -26,9 +28,10 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def versions(spark: SparkSession, data_dir: str, cols: list[str] | None = None) -> DataFrame:
     """Distinct accepted versions with an id (unknown keys ignored)."""
     cols = cols or ["timestamp", "value", *PRODUCT_FIELDS]
-    v = accepted_versions(_topic(spark, data_dir))
+    d = decoded_topic(spark, data_dir)
+    v = strict_view(d, "ignore").where(F.col("id").isNotNull())
     keep = list(dict.fromkeys([*RECORD_KEY, *cols]))
-    return distinct_records(v.select(*keep))
+    return v.select(*keep)
 
 
 def latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,25 +49,33 @@ def parse_lenient(spark, data_dir):
 
 
 def parse_strict(spark, data_dir):
-    return R.strict_records(_topic(spark, data_dir), unknown_keys="reject")
+    d = strict_view(decoded_topic(spark, data_dir), "reject")
+    return d.select(*RECORD_KEY, *PRODUCT_FIELDS)
 
 
 def parse_strict_ignore_unknown(spark, data_dir):
-    s = R.strict_records(_topic(spark, data_dir), unknown_keys="ignore")
+    s = strict_view(decoded_topic(spark, data_dir), "ignore")
     return s.select(*RECORD_KEY, "id", "name", "category", "tags", "createdDate", "updatedDate", "priceInfo",
                     "available", "stock", "weight", "discount", "expiryDate")
 
 
+def _quarantine(spark, data_dir):
+    d = decoded_topic(spark, data_dir).where(F.col("status") == "rejected")
+    return d.select(*RECORD_KEY, "reason", text_of(F.col("value")).alias("value_text"))
+
+
 def quarantine_rejected(spark, data_dir):
-    return R.quarantine(_topic(spark, data_dir))
+    return _quarantine(spark, data_dir)
 
 
 def reject_reason_summary(spark, data_dir):
-    return R.reject_reason_summary(R.quarantine(_topic(spark, data_dir)))
+    return R.reject_reason_summary(_quarantine(spark, data_dir))
 
 
 def quarantine_replay(spark, data_dir):
-    return R.replayable(_topic(spark, data_dir))
+    d = decoded_topic(spark, data_dir)
+    return d.where((F.col("status") == "rejected") & (F.col("status_ignore") == "accepted")).select(
+        *RECORD_KEY, "reason", "id")
 
 
 def lenient_strict_diff(spark, data_dir):
@@ -72,11 +83,11 @@ def lenient_strict_diff(spark, data_dir):
 
 
 def to_relational(spark, data_dir):
-    return _to_relational(R.strict_records(_topic(spark, data_dir)), keep=RECORD_KEY)
+    return _to_relational(parse_strict(spark, data_dir), keep=RECORD_KEY)
 
 
 def pack_struct_columns(spark, data_dir):
-    s = R.strict_records(_topic(spark, data_dir))
+    s = parse_strict(spark, data_dir)
     return _pack(s).select(*RECORD_KEY, "id", "priceInfo", "manufacturer", "details", "dimensions")
 
 
