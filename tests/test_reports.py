@@ -190,3 +190,23 @@ def test_quantiles_within_rank_error(spark, folder):
         for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
             ranks = [i for i, v in enumerate(vals, 1) if v == r[col]]
             assert ranks and min(abs(k - q * len(vals)) for k in ranks) <= max(1, math.ceil(0.01 * len(vals)))
+
+
+def test_shared_decoding_policies(spark, folder):
+    seen = {}
+    for r in pq.read_table(f"{folder}/product_topic.parquet").to_pylist():
+        seen[(r["topic"], r["partition"], r["offset"])] = r["value"]
+    reject = {k: rd.decode_strict(v) for k, v in seen.items()}
+    ignore = {k: rd.decode_strict(v, unknown_keys="ignore") for k, v in seen.items()}
+    strict = {(r["topic"], r["partition"], r["offset"]): r.asDict(recursive=True)
+              for r in reports.parse_strict(spark, folder).collect()}
+    assert set(strict) == {k for k, (s, _) in reject.items() if s == "accepted"}
+    for k, row in strict.items():
+        assert all(row[f] == reject[k][1][f] for f in rd.TOP_FIELDS)
+    quarantined = {(r["topic"], r["partition"], r["offset"]): r["reason"]
+                   for r in reports.quarantine_rejected(spark, folder).collect()}
+    assert quarantined == {k: x for k, (s, x) in reject.items() if s == "rejected"}
+    replay = {(r["topic"], r["partition"], r["offset"]) for r in reports.quarantine_replay(spark, folder).collect()}
+    assert replay == {k for k in seen if reject[k][0] == "rejected" and ignore[k][0] == "accepted"}
+    ids = {(r["topic"], r["partition"], r["offset"]) for r in reports.parse_strict_ignore_unknown(spark, folder).collect()}
+    assert ids == {k for k, (s, _) in ignore.items() if s == "accepted"}
