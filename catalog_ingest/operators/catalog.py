@@ -15,6 +15,14 @@ def canonical_category(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
+def utc_timestamp(text: str) -> Column:
+    """A timestamp literal read as UTC unless it names its own offset."""
+    t = text.strip()
+    if not (t.endswith("Z") or t[-6:-5] in ("+", "-") and t[-3:-2] == ":"):
+        t += "Z"
+    return F.lit(t.replace(" ", "T", 1)).cast("timestamp")
+
+
 def version_counts(versions: DataFrame) -> DataFrame:
     return (versions.groupBy("id")
             .agg(F.count(F.lit(1)).alias("versions"),
@@ -47,7 +55,7 @@ def version_history(versions: DataFrame) -> DataFrame:
 
 def snapshot_as_of(versions: DataFrame, as_of: str) -> DataFrame:
     """Each id's last version at or before ``as_of`` (history order)."""
-    before = versions.where(F.col("timestamp") <= F.lit(as_of).cast("timestamp"))
+    before = versions.where(F.col("timestamp") <= utc_timestamp(as_of))
     cols = ["partition", "offset", "timestamp", "name", "category", "priceInfo", "stock",
             "available", "discount"]
     w = before.groupBy("id").agg(F.max_by(F.struct(*cols), F.struct(*HISTORY_ORDER)).alias("_v"))
@@ -133,7 +141,7 @@ def ean13_valid(barcode: Column) -> Column:
     digits = [F.substring(barcode, i, 1).cast("int") for i in range(1, 13)]
     s = sum(d * (1 if i % 2 == 0 else 3) for i, d in enumerate(digits))
     check = (10 - s % 10) % 10
-    shaped = barcode.rlike("^[0-9]{13}$")
+    shaped = barcode.rlike("^[0-9]{13}\\z")
     return F.when(barcode.isNull(), F.lit(None).cast("boolean")).when(
         ~shaped, F.lit(False)).otherwise(check == F.substring(barcode, 13, 1).cast("int"))
 
