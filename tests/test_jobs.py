@@ -146,3 +146,32 @@ def test_rekey_keeps_versions_together(spark, folder):
 def test_relational_columns(spark, folder):
     rel = to_relational(spark.createDataFrame([], PRODUCT))
     assert [f.name for f in rel.schema.fields][:4] == ["id", "name", "description", "category"]
+
+
+def test_records_per_minute(spark, folder):
+    topic = _distinct_topic(folder)
+    exp = collections.defaultdict(lambda: [0, 0, 0])
+    for r in topic.values():
+        start = r["timestamp"].replace(second=0, microsecond=0, tzinfo=None)
+        exp[start][0] += 1
+        exp[start][1] += len(r["value"]) if r["value"] is not None else 0
+        exp[start][2] += rd.decode_strict(r["value"])[0] == "accepted"
+    got = {r["window_start"]: [r["records"], r["bytes"], r["accepted"]]
+           for r in jobs.records_per_minute(spark, folder).collect()}
+    assert got == dict(exp)
+
+
+def test_reject_rate_per_window(spark, folder):
+    topic = _distinct_topic(folder)
+    exp = collections.defaultdict(lambda: [0, 0, 0])
+    for (t, p, o), r in topic.items():
+        ts = r["timestamp"].replace(tzinfo=None)
+        start = ts.replace(minute=ts.minute - ts.minute % 5, second=0, microsecond=0)
+        status = rd.decode_strict(r["value"])[0]
+        e = exp[(start, t, p)]
+        e[0] += 1
+        e[1] += status == "rejected"
+        e[2] += status == "dropped"
+    got = {(r["window_start"], r["topic"], r["partition"]): [r["records"], r["rejected"], r["dropped"]]
+           for r in jobs.reject_rate_per_window(spark, folder).collect()}
+    assert got == dict(exp)
