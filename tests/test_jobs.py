@@ -175,3 +175,33 @@ def test_reject_rate_per_window(spark, folder):
     got = {(r["window_start"], r["topic"], r["partition"]): [r["records"], r["rejected"], r["dropped"]]
            for r in jobs.reject_rate_per_window(spark, folder).collect()}
     assert got == dict(exp)
+
+
+def test_sync_restart_from_commits(spark, folder):
+    topic = _distinct_topic(folder)
+    ends = collections.defaultdict(int)
+    for (t, p, o) in topic:
+        ends[(t, p)] = max(ends[(t, p)], o + 1)
+    latest = {}
+    for c in pq.read_table(f"{folder}/offset_commits.parquet").to_pylist():
+        if c["group_id"] == "catalog-sync" and c["topic"] == "catalog.products":
+            k = (c["topic"], c["partition"])
+            if k not in latest or (c["commit_time"], c["committed_offset"]) > latest[k]:
+                latest[k] = (c["commit_time"], c["committed_offset"])
+    start = {}
+    for k, end in ends.items():
+        off = latest.get(k, (None, None))[1]
+        start[k] = off if off is not None and 0 <= off <= end else 0
+    winners = {}
+    for (t, p, o), r in topic.items():
+        if o < start[(t, p)]:
+            continue
+        s, x = rd.decode_strict(r["value"], unknown_keys="ignore")
+        if s == "accepted" and x["id"] is not None and (x["id"] not in winners or (o, p) > winners[x["id"]][0]):
+            winners[x["id"]] = ((o, p), x)
+    exp = {r["id"]: (r["name"], r["stock"], r["updated_date"])
+           for r in pq.read_table(f"{folder}/product_rows.parquet").to_pylist()}
+    for i, (_, x) in winners.items():
+        exp[i] = (x["name"], x["stock"], x["updatedDate"])
+    got = {r["id"]: (r["name"], r["stock"], r["updated_date"]) for r in jobs.topic_sync_restart(spark, folder).collect()}
+    assert got == exp
