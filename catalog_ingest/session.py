@@ -19,6 +19,23 @@ def ensure_decoding_conf(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, spilled and
+    checkpointed incrementally) unless the session chose a provider.
+
+    Deduplicating a topic by (topic, partition, offset) keeps one key per
+    record seen; the default in-memory provider would hold all of them on
+    the heap.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from catalog_ingest.operators.decode import ACCEPTED, DROPPED, REJECTED, decode_strict
 from catalog_ingest.schema import RECORD_KEY
+from catalog_ingest.session import prefer_rocksdb_state
 
 
 def _run_complete(agg: DataFrame, out_path: str, checkpoint: str) -> None:
@@ -25,6 +26,8 @@ def _run_complete(agg: DataFrame, out_path: str, checkpoint: str) -> None:
 
 
 def records_per_minute(stream: DataFrame, out_path: str, checkpoint: str, dedup: bool = True) -> None:
+    if dedup:
+        prefer_rocksdb_state(stream.sparkSession)
     s = stream.dropDuplicates(RECORD_KEY) if dedup else stream
     d = decode_strict(s)
     agg = (d.groupBy(F.window("timestamp", "1 minute").alias("w"))
@@ -37,6 +40,8 @@ def records_per_minute(stream: DataFrame, out_path: str, checkpoint: str, dedup:
 
 
 def reject_rate_per_window(stream: DataFrame, out_path: str, checkpoint: str, dedup: bool = True) -> None:
+    if dedup:
+        prefer_rocksdb_state(stream.sparkSession)
     s = stream.dropDuplicates(RECORD_KEY) if dedup else stream
     d = decode_strict(s)
     agg = (d.groupBy(F.window("timestamp", "5 minutes").alias("w"), "topic", "partition")
