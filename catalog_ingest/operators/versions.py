@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_ingest.operators.decode import ACCEPTED, decode_strict
-from catalog_ingest.operators.ordered import with_neighbors
 from catalog_ingest.schema import PRODUCT_FIELDS
 
 HISTORY_ORDER = ["timestamp", "partition", "offset"]
@@ -39,21 +38,6 @@ def latest_versions(versions: DataFrame, fields: list[str] | None = None) -> Dat
     return latest.select("id", *[F.col(f"_w.{c}").alias(c) for c in carry], "versions")
 
 
-def version_history(versions: DataFrame, cols: list[str]) -> DataFrame:
-    """Each version with the next version's timestamp and its number.
-
-    Versions of an id are ordered by (timestamp, partition, offset).
-    ``version_no`` is computed without a per-id window: it is one plus the
-    number of earlier versions of the id, found by ranking in range-partitioned
-    order (see :mod:`catalog_ingest.operators.ordered`).
-    """
-    with_next = with_neighbors(versions, ["id"], HISTORY_ORDER, ["timestamp"],
-                               previous=False, following=True)
-    return with_next.select("id", *HISTORY_ORDER, *[c for c in cols if c not in HISTORY_ORDER + ["id"]],
-                            F.col("next_timestamp").alias("valid_to"),
-                            (~F.col("has_next")).alias("is_current"))
-
-
 def version_numbers(versions: DataFrame) -> DataFrame:
     """``version_no`` per version (1-based in history order), skew-safe.
 
