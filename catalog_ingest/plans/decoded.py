@@ -11,6 +11,7 @@ size, modification time), so a changed topic is decoded again.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +35,15 @@ def _fingerprint(spark: SparkSession, df: DataFrame) -> str:
     return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()[:24]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _complete_copy(spark: SparkSession, target: str) -> str | None:
+    """A fully written copy under ``target`` (one with a ``_SUCCESS`` marker), if any."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{target}/*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    if not found:
+        return None
+    return sorted(str(st.getPath().getParent().toString()) for st in found)[0]
 
 
 def decoded_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +56,10 @@ def decoded_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     src = topic_snapshot(spark, data_dir)
     target = f"{checkpoint_root(spark)}/decoded-topic/{_fingerprint(spark, src)}"
-    if not _exists(spark, f"{target}/_SUCCESS"):
+    found = _complete_copy(spark, target)
+    if found is None:
+        # Each writer uses its own folder, so concurrent first readers never
+        # overwrite each other; any complete copy is as good as another.
         d = decode_strict(src, unknown_keys="ignore", flag_unknown_keys=True)
         unknown = F.coalesce(F.col("has_unknown_keys"), F.lit(False))
         to_reject = unknown & (F.col("reason").isNull() | F.col("reason").isin(*FIELD_ERRORS))
@@ -60,8 +69,9 @@ def decoded_topic(spark: SparkSession, data_dir: str) -> DataFrame:
             F.when(to_reject, F.lit("unknown_key")).otherwise(F.col("reason")).alias("reason"),
             F.col("status").alias("status_ignore"), F.col("reason").alias("reason_ignore"),
             *PRODUCT_FIELDS)
-        distinct_records(out).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+        found = f"{target}/copy-{uuid.uuid4().hex[:12]}"
+        distinct_records(out).write.parquet(found)
+    return spark.read.parquet(found)
 
 
 def strict_view(decoded: DataFrame, unknown_keys: str = "reject") -> DataFrame:
