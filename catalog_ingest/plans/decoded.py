@@ -11,6 +11,8 @@ size, modification time), so a changed topic is decoded again.
 from __future__ import annotations
 
 import hashlib
+import inspect
+import sys
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +26,18 @@ from catalog_ingest.sources.topic import distinct_records, topic_snapshot
 FIELD_ERRORS = ("bad_type", "out_of_range", "bad_date")
 
 
+def _code_version() -> str:
+    """Hash of the modules that decide the decoded output, so a copy written
+    by another version of the decoder is never reused."""
+    from catalog_ingest import schema
+    from catalog_ingest.functions import json_leaves, text
+    from catalog_ingest.operators import decode
+    h = hashlib.sha256()
+    for module in (schema, text, json_leaves, decode, sys.modules[__name__]):
+        h.update(inspect.getsource(module).encode("utf-8"))
+    return h.hexdigest()[:12]
+
+
 def _fingerprint(spark: SparkSession, df: DataFrame) -> str:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -32,6 +46,7 @@ def _fingerprint(spark: SparkSession, df: DataFrame) -> str:
         p = jvm.org.apache.hadoop.fs.Path(path)
         st = p.getFileSystem(conf).getFileStatus(p)
         parts.append(f"{path}|{st.getLen()}|{st.getModificationTime()}")
+    parts.append(_code_version())
     return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()[:24]
 
 
