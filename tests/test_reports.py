@@ -210,3 +210,17 @@ def test_shared_decoding_policies(spark, folder):
     assert replay == {k for k in seen if reject[k][0] == "rejected" and ignore[k][0] == "accepted"}
     ids = {(r["topic"], r["partition"], r["offset"]) for r in reports.parse_strict_ignore_unknown(spark, folder).collect()}
     assert ids == {k for k, (s, _) in ignore.items() if s == "accepted"}
+
+
+def test_reconcile_sides(spark, folder):
+    topic_ids = {rec["id"] for _, _, rec in _versions(folder)}
+    table_ids = {r["id"] for r in pq.read_table(f"{folder}/product_rows.parquet").to_pylist()}
+    got = collections.defaultdict(set)
+    for r in reports.table_topic_reconcile(spark, folder).collect():
+        got[r["status"]].add(r["id"])
+        assert (r["status"] == "differs") == (len(r["changed"]) > 0)
+    assert got["table_only"] == table_ids - topic_ids
+    assert got["topic_only"] == topic_ids - table_ids
+    assert got["same"] | got["differs"] == table_ids & topic_ids
+    log = {r["id"]: r["action"] for r in reports.sync_changelog(spark, folder).collect()}
+    assert log == {i: ("update" if i in table_ids else "insert") for i in topic_ids}
