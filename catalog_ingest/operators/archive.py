@@ -87,17 +87,17 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     return decode_strict(lines, unknown_keys="reject", value_col="line")
 
 
-def reload_records(lines: DataFrame, fields: list[str]) -> DataFrame:
+def reload_records(lines: DataFrame, fields: list[str], decoded: DataFrame | None = None) -> DataFrame:
     """Distinct accepted line texts with a non-NULL id, their copy count and fields."""
-    d = decode_lines(lines)
+    d = decoded if decoded is not None else decode_lines(lines)
     ok = d.where((F.col("status") == ACCEPTED) & F.col("id").isNotNull())
     g = ok.groupBy(sha256_hex(F.col("line")).alias("line_sha256")).agg(
         F.count(F.lit(1)).alias("copies"), F.any_value(F.struct(*fields)).alias("_r"))
     return g.select("line_sha256", "copies", *[F.col(f"_r.{f}").alias(f) for f in fields])
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    d = decode_lines(lines)
+def rejected_lines(lines: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
+    d = decoded if decoded is not None else decode_lines(lines)
     return d.where(F.col("status") == REJECTED).select("file_path", "line_number", "reason", "line")
 
 

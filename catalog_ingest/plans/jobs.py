@@ -236,16 +236,19 @@ def archive_reload(spark: SparkSession, data_dir: str, out: str | None = None) -
     """Strictly decode archive lines; quarantine rejects, append accepted records to a table."""
     work = out or new_work_dir(spark, "archive-reload")
     lines = read_archive_lines(spark, data_dir)
-    A.rejected_lines(lines).write.mode("overwrite").parquet(f"{work}/quarantine")
+    # Decode every line once; the quarantine and the reload both read it.
+    decoded = A.decode_lines(lines).select("file_path", "line_number", "line", "status", "reason",
+                                           *PRODUCT_FIELDS).persist()
     fields = ["id", "name", "category", "priceInfo", "stock", "available", "createdDate", "updatedDate",
               "expiryDate"]
-    everything = A.reload_records(lines, PRODUCT_FIELDS).persist()
     try:
+        A.rejected_lines(lines, decoded).write.mode("overwrite").parquet(f"{work}/quarantine")
+        everything = A.reload_records(lines, PRODUCT_FIELDS, decoded).persist()
         ProductTable(spark, f"{work}/table").append(to_relational(everything), "snapshot-reload")
-        result = everything.select("line_sha256", "copies", *fields)
-        result.write.mode("overwrite").parquet(f"{work}/reloaded")
-    finally:
+        everything.select("line_sha256", "copies", *fields).write.mode("overwrite").parquet(f"{work}/reloaded")
         everything.unpersist()
+    finally:
+        decoded.unpersist()
     return spark.read.parquet(f"{work}/reloaded")
 
 
