@@ -19,7 +19,7 @@ from catalog_ingest.operators import records as R
 from catalog_ingest.operators.decode import ACCEPTED, REJECTED, decode_strict
 from catalog_ingest.operators.encode import encode_messages, to_relational, unpack_struct_columns
 from catalog_ingest.operators.generate import generate_products
-from catalog_ingest.operators.versions import accepted_versions, latest_versions
+from catalog_ingest.operators.versions import latest_versions
 from catalog_ingest.schema import DEFAULT_TOPIC, PRODUCT, PRODUCT_FIELDS, RECORD_KEY, RELATIONAL
 from catalog_ingest.plans.decoded import decoded_topic
 from catalog_ingest.session import new_work_dir
@@ -196,11 +196,18 @@ def _relational_to_product():
     return [(snake_case(f.name) if f.name != "attributes" else None, f) for f in PRODUCT.fields]
 
 
+def _shared_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted versions with an id (unknown keys ignored) from the shared decoding."""
+    d = decoded_topic(spark, data_dir)
+    return d.where((F.col("status_ignore") == ACCEPTED) & F.col("id").isNotNull()).select(
+        *RECORD_KEY, "timestamp", "value", "id")
+
+
 def rekey_topic(spark: SparkSession, data_dir: str, partitions: int = 12, out: str | None = None,
                 topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Republish accepted versions keyed by id so all versions of a product share a partition."""
     work = out or new_work_dir(spark, "rekey")
-    v = distinct_records(accepted_versions(topic_snapshot(spark, data_dir)).select(*RECORD_KEY, "value", "id"))
+    v = _shared_versions(spark, data_dir)
     msgs = v.select(F.col("id").cast("string").alias("key"), "value",
                     F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(partitions)).cast("int").alias("partition"),
                     F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
@@ -214,7 +221,7 @@ def compact_topic(spark: SparkSession, data_dir: str, out: str | None = None, to
                   partitions: int = 6) -> DataFrame:
     """Newest raw payload per product id, keyed by id, published to an output topic."""
     work = out or new_work_dir(spark, "compact")
-    v = distinct_records(accepted_versions(topic_snapshot(spark, data_dir)).select(*RECORD_KEY, "value", "id"))
+    v = _shared_versions(spark, data_dir)
     lt = latest_versions(v, fields=["id"])
     msgs = lt.select(F.col("id").cast("string").alias("key"), "value",
                      F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
