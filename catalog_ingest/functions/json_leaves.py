@@ -73,6 +73,18 @@ def _first_error(pairs: list[tuple[Column, str]]) -> Column:
 
 # ---------------------------------------------------------------- scalars
 
+def _java_suffix(x: Column, kind: Column) -> Column:
+    """A quoted number with a type suffix (``1d``): a cast reads it, JSON readers don't."""
+    return (kind == STRING) & as_type(x, "string").rlike(r"[0-9.]\s*[dDfF]\s*$")
+
+
+def _whole_number(x: Column, target: str) -> Column:
+    """The integer part of a number, however many decimals it has."""
+    digits = F.regexp_extract(as_type(x, "string"), r"^\s*([+-]?\d+)(?:\.\d*)?\s*$", 1)
+    # Numbers in exponent form come as decimals; these truncate toward zero.
+    return F.when(digits != "", digits.try_cast(target)).otherwise(as_type(x, "decimal(38,9)").try_cast(target))
+
+
 def strict_scalar(x: Column, kind: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """(value, error) for one scalar leaf under the strict rules.
 
@@ -82,12 +94,12 @@ def strict_scalar(x: Column, kind: Column, dtype: T.DataType) -> tuple[Column, C
     """
     if isinstance(dtype, (T.LongType, T.IntegerType)):
         target = "bigint" if isinstance(dtype, T.LongType) else "int"
-        num = as_type(x, "decimal(38,9)")
-        value = num.try_cast(target)  # decimal -> integer truncates toward zero
+        value = _whole_number(x, target)
         err = _first_error([
             _err(_absent(kind), "__none__"),
             _err(~kind.isin(INTEGER, FRACTION, STRING), "bad_type"),
             _err((kind == STRING) & as_type(x, "double").isNull(), "bad_type"),
+            _err(_java_suffix(x, kind), "bad_type"),
             _err(value.isNull(), "out_of_range"),
         ])
     elif isinstance(dtype, T.DoubleType):
@@ -95,7 +107,7 @@ def strict_scalar(x: Column, kind: Column, dtype: T.DataType) -> tuple[Column, C
         err = _first_error([
             _err(_absent(kind), "__none__"),
             _err(~kind.isin(INTEGER, FRACTION, STRING), "bad_type"),
-            _err(value.isNull(), "bad_type"),
+            _err(value.isNull() | _java_suffix(x, kind), "bad_type"),
         ])
     elif isinstance(dtype, T.StringType):
         value = as_type(x, "string")

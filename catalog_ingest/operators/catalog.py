@@ -112,7 +112,7 @@ def category_stock_summary(latest: DataFrame) -> DataFrame:
 
 def manufacturer_directory(latest: DataFrame) -> DataFrame:
     d = latest.where(F.col("manufacturer.name").isNotNull())
-    return (d.groupBy(F.trim(F.col("manufacturer.name")).alias("name"))
+    return (d.groupBy(F.regexp_replace("manufacturer.name", r"^\s+|\s+$", "").alias("name"))
             .agg(F.count(F.lit(1)).alias("products"),
                  F.array_sort(F.collect_set(F.lower("manufacturer.email"))).alias("emails"),
                  F.count_distinct("details.originCountry").cast("int").alias("countries")))

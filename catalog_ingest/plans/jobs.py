@@ -61,13 +61,13 @@ def topic_to_table(spark: SparkSession, data_dir: str, quarantine_mode: bool = T
 
     Accepted records with an id are appended (one row per record). With
     ``quarantine_mode`` rejected and id-less records go to a quarantine table
-    with their reason; otherwise the first rejected record fails the job.
+    with their reason; otherwise the first such record fails the job.
     """
     work = out or new_work_dir(spark, "topic-to-table")
     decoded = decoded_topic(spark, data_dir)
     if not quarantine_mode:
-        decoded = decoded.where(F.assert_true(F.col("status") != REJECTED,
-                                              "rejected record in topic").isNull())
+        usable = (F.col("status") != REJECTED) & ((F.col("status") != ACCEPTED) | F.col("id").isNotNull())
+        decoded = decoded.where(F.assert_true(usable, "rejected record or record without id in topic").isNull())
     decoded = decoded.persist()
     try:
         load = decoded.where((F.col("status") == ACCEPTED) & F.col("id").isNotNull())
