@@ -1,6 +1,6 @@
 """Removal of long byte strings that occur more than once, inside or across documents.
 
-Every string of ``length`` bytes is anchored at its smallest 16-byte hash, so
+Every string of ``length`` bytes is anchored at the smallest hash of 16 bytes in it, so
 equal strings have equal anchors at equal distances, wherever they stand. The
 string starts before an anchor fall into blocks by their distance to it. All
 strings of a block share a core. A core that occurs once rules out its whole
@@ -52,27 +52,22 @@ class ByteHashes:
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return _mixed((self.sums[end] - self.sums[start]) * ByteHashes.down[start] + (end - start).astype(np.uint64))
 
+    def every(self, size: int) -> np.ndarray:
+        """Hashes of all substrings of ``size`` bytes."""
+        return _mixed((self.sums[size:] - self.sums[:-size]) * ByteHashes.down[:len(self.sums) - size])
+
 
 def anchors(hashes: ByteHashes, n: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of string starts with one anchor: first start, last start, anchor position."""
-    at = np.arange(n - ANCHOR + 1)
-    h = hashes.of(at, at + ANCHOR)
+    # Half of the hash, then the position: the smallest value names the leftmost of equal hashes.
+    h = hashes.every(ANCHOR) >> np.uint64(32) << np.uint64(32) | np.arange(n - ANCHOR + 1, dtype=np.uint64)
     width = length - ANCHOR + 1
     rows = np.concatenate([h, np.full(-len(h) % width, np.iinfo(np.uint64).max, np.uint64)]).reshape(-1, width)
     ahead = np.minimum.accumulate(rows, axis=1).ravel()
     behind = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
     starts = n - length + 1
     least = np.minimum(behind[:starts], ahead[width - 1:width - 1 + starts])
-    # The leftmost smallest hash at or after each start: where equal hashes repeat, each starts a run.
-    places = np.flatnonzero(np.isin(h, least))
-    order = np.lexsort((places, h[places]))
-    keys, spots = h[places][order], places[order]
-    uniform = np.searchsorted(keys, least)
-    anchor = spots[uniform]
-    late = anchor < np.arange(starts)
-    for i in np.flatnonzero(late):  # rare: the same 16 bytes stand earlier in the text too
-        low, high = uniform[i], np.searchsorted(keys, least[i], side="right")
-        anchor[i] = spots[low + np.searchsorted(spots[low:high], i)]
+    anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.diff(anchor, prepend=-1) != 0)
     return first, np.append(first[1:], starts) - 1, anchor[first]
 
