@@ -22,23 +22,26 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(least.select("u", F.col("_least").alias("v")))
 
 
+def _unfinished(edges: DataFrame) -> int:
+    """Number of nodes that are not yet either a root or linked to one root only."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("_up"), F.lit(0).alias("_down")).union(
+        edges.select("v", F.lit(0), F.lit(1)))
+    return (ends.groupBy("node").agg(F.sum("_up").alias("_up"), F.max("_down").alias("_down"))
+            .where("_up + _down > 1").count())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, root`` for every node of ``links`` (``u, v``, integers); root is the component's smallest node.
 
     Repeated links, both directions of a link and links from a node to itself
     are fine; nulls are dropped; no links give no rows. The steps repeat until
-    the links stay the same, after a number of rounds that grows with the
-    logarithm of the longest chain. Smallest neighbours are partial aggregates,
-    so a node with very many links costs one row per task.
+    every node is linked to its root alone, after a number of rounds that grows
+    with the logarithm of the longest chain. Smallest neighbours are partial
+    aggregates, so a node with very many links costs one row per task.
     """
     edges = staged(links.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
                    .distinct(), "components")
-    seen = None
-    while True:
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.hash("u", "v"))).first()
-        if state == seen or not state[0]:
-            break
-        seen = state
+    while _unfinished(edges):
         edges = staged(_small_star(_large_star(edges).distinct()).distinct(), "components")
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(roots)

@@ -2,10 +2,12 @@
 
 Documents with the same shingle set form one class and take part once, so that
 thousands of copies cost one row. Classes that share a band of hash minima are
-candidates. Within a band each class is compared with a pivot first, which
-joins nearly all members of a true group without forming its pairs; what is
-left between different components is then compared exhaustively, so no link
-between candidates is lost.
+candidates. Within a band each class is compared with two pivots first, which
+joins nearly all members of a true group without forming its pairs. Classes
+whose bands still hold several components are then matched on their rarest
+shingles: similar sets always share one of these, while texts that have no more
+than a template in common don't. So no link between candidates is lost, and a
+large family of texts just below the threshold doesn't cost its pairs.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_ingest.llm.components import connected_components
@@ -22,9 +24,10 @@ from catalog_ingest.llm.fingerprints import _mixed, shingles
 from catalog_ingest.llm.staging import staged
 
 BANDS, ROWS = 30, 5  # a pair at similarity 0.8 shares no band with probability 7e-6
-PIVOT_ROUNDS = 3
+PIVOTS = 2  # per band; the draws are the same in all bands, so bands of one group mostly agree on them
 _draws = _mixed(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
 FACTORS, SHIFTS = (_draws[:BANDS * ROWS, None] | np.uint64(1)), _draws[BANDS * ROWS:, None]
+RARITY_BUCKETS = 1 << 18  # counters that tell common shingles from rare ones; their number bounds the broadcast
 AT_ONCE = 1024  # shingles hashed at once
 
 
@@ -86,17 +89,97 @@ def _confirmed(percent: int):
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``u, v``) whose full shingle sets are similar enough."""
+    """The pairs (``u, v`` and more) whose full shingle sets are similar enough."""
     left = sets.select(F.col("set_key").alias("v"), F.col("shingles").alias("_right"))
     right = sets.select(F.col("set_key").alias("u"), F.col("shingles").alias("_left"))
-    return pairs.join(left, "v").join(right, "u").where(_confirmed(percent)("_left", "_right")).select("u", "v")
+    return (pairs.join(left, "v").join(right, "u").where(_confirmed(percent)("_left", "_right"))
+            .select(pairs.columns))
 
 
-def _with_roots(members: DataFrame, links: DataFrame | None) -> DataFrame:
-    if links is None:
-        return members.withColumn("root", F.col("set_key"))
-    roots = connected_components(links).withColumnRenamed("node", "set_key")
-    return members.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+def _similar_size(a: str, b: str, percent: int) -> Column:
+    """Sets whose sizes differ more than this can't be similar enough."""
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
+
+def _pivot_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Each class with the pivots of its bands (``u, v``)."""
+    draws = [F.min(F.struct(F.xxhash64("set_key", F.lit(i)).alias("draw"), "set_key", "size")) for i in range(PIVOTS)]
+    pivots = members.groupBy("band").agg(F.array(*draws).alias("_pivots"))
+    return (members.join(pivots, "band").select("set_key", "size", F.explode("_pivots").alias("_pivot"))
+            .where((F.col("set_key") != F.col("_pivot.set_key")) & _similar_size("size", "_pivot.size", percent))
+            .select(F.greatest("set_key", "_pivot.set_key").alias("u"), F.least("set_key", "_pivot.set_key").alias("v"))
+            .distinct())
+
+
+def _bucket(found: np.ndarray) -> np.ndarray:
+    return (found >> np.uint64(46)).astype(np.int64)
+
+
+def _shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How often the shingles of each of RARITY_BUCKETS buckets occur in ``sets``."""
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(RARITY_BUCKETS, np.int64)
+        for batch in batches:
+            total += np.bincount(_bucket(np.frombuffer(b"".join(batch["shingles"]), np.uint64)), minlength=RARITY_BUCKETS)
+        at = np.flatnonzero(total)
+        yield pd.DataFrame({"bucket": at, "n": total[at]})
+
+    rows = (sets.select("shingles").mapInPandas(counted, "bucket long, n long")
+            .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
+    counts = np.zeros(RARITY_BUCKETS, np.int64)
+    counts[rows["bucket"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
+    return counts
+
+
+def rarest_shingles(found: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """So many of the rarest shingles that a set which is similar enough shares one of them, rarest first."""
+    needed = -(-percent * len(found) // 100)
+    return found[np.lexsort((found, counts[_bucket(found)]))][:len(found) - needed + 1]
+
+
+def _rare_rows(sets: DataFrame, percent: int) -> DataFrame:
+    """``set_key, size, root, shingle, rest``: the rarest shingles, and how many the set has from each one on."""
+    counts = sets.sparkSession.sparkContext.broadcast(_shingle_counts(sets))
+
+    @F.pandas_udf("array<long>")
+    def rarest(packed: pd.Series) -> pd.Series:
+        return pd.Series([rarest_shingles(np.frombuffer(s, np.uint64), counts.value, percent).astype(np.int64)
+                          for s in packed], dtype=object)
+
+    return (sets.withColumn("_rare", rarest("shingles"))
+            .select("set_key", "size", "root", F.posexplode("_rare").alias("_at", "shingle"))
+            .withColumn("rest", F.col("size") - F.col("_at")).drop("_at"))
+
+
+def _pairs_between(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Classes of different components that may be similar: ``u, v`` and their components ``_a, _b``.
+
+    ``members`` has ``set_key, size, root`` by ``band``. Two sets have at most as
+    many shingles in common as the shorter rest has from their first common one
+    on. Classes meet the other components of a shingle first and their members
+    then, so a large component is never compared with itself.
+    """
+    split = members.groupBy("band").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a < _b")
+    apart = members.join(split.select("band"), "band").select("set_key", "size", "root").distinct()
+    rare = staged(_rare_rows(staged(apart.join(sets, "set_key"), "near-apart"), percent), "near-rare")
+    several = (rare.groupBy("shingle").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a < _b")
+               .select("shingle"))
+    left = staged(rare.join(several, "shingle"), "near-split")
+    # The smaller set of a pair has its first common shingle among even fewer.
+    right = (left.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("size"))
+             .select("shingle", F.col("root").alias("_b"), F.col("set_key").alias("v"), F.col("size").alias("_size"),
+                     F.col("rest").alias("_rest")))
+    others = right.select("shingle", "_b").distinct()
+    enough = (100 + percent) * F.least("rest", "_rest") >= percent * (F.col("size") + F.col("_size"))
+    return (left.join(others, "shingle").where("root <> _b").join(right, ["shingle", "_b"])
+            .where((F.col("_size") <= F.col("size")) & _similar_size("size", "_size", percent) & enough)
+            .select(F.col("set_key").alias("u"), "v", F.col("root").alias("_a"), "_b").distinct())
+
+
+def _with_roots(members: DataFrame, links: DataFrame, col: str = "set_key") -> DataFrame:
+    """``members`` with the ``root`` that ``links`` give to ``col``; without links, ``col`` itself."""
+    roots = connected_components(links).select(F.col("node").alias(col), F.col("root").alias("_found"))
+    return members.join(roots, col, "left").withColumn("root", F.coalesce("_found", col)).drop("_found")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 2,
@@ -113,32 +196,20 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     known = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     sketched = staged(known.withColumn("_s", _sketch(words)("_text")).select("_id", "_s.*"), "near-sketches")
     classes = (sketched.where("_id is not null and set_key is not null").groupBy("set_key")
-               .agg(F.min("_id").alias("_least"), F.any_value("bands").alias("bands")))
-    banded = classes.select("set_key", "_least", F.explode("bands").alias("band"))
+               .agg(F.min("_id").alias("_least"), F.any_value("n_shingles").alias("size"),
+                    F.any_value("bands").alias("bands")))
+    banded = classes.select("set_key", "size", "_least", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("_n")).where("_n > 1").select("band")
     members = staged(banded.join(shared, "band"), "near-members")
     texts = known.join(members.select(F.col("_least").alias("_id")).distinct(), "_id", "left_semi")
     sets = staged(texts.select(_packed_set(words)("_text").alias("_s")).select("_s.*")
                   .groupBy("set_key").agg(F.any_value("shingles").alias("shingles")), "near-sets")
-    members, links, tried = members.select("set_key", "band"), None, None
-    for turn in range(PIVOT_ROUNDS + 1):
-        rooted = staged(_with_roots(members, links), "near-roots")
-        if turn < PIVOT_ROUNDS:
-            pivots = rooted.groupBy("band").agg(
-                F.min(F.struct(F.xxhash64("set_key", F.lit(turn)), "set_key", "root")).alias("_pivot"))
-            apart = rooted.join(pivots, "band").where("root <> _pivot.root").select("set_key", "_pivot.set_key")
-        else:
-            # Only bands that still hold several components take part.
-            split = rooted.groupBy("band").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a < _b")
-            left = rooted.join(split.select("band"), "band")
-            right = left.select("band", F.col("set_key").alias("_other"), F.col("root").alias("_root"))
-            apart = left.join(right, "band").where("root < _root").select("set_key", "_other")
-        apart = apart.toDF("a", "b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-        new = staged(apart if tried is None else apart.join(tried, ["u", "v"], "left_anti"), "near-pairs")
-        found = staged(_links(new, sets, percent), "near-links")
-        links = found if links is None else links.union(found)
-        tried = new if tried is None else tried.union(new)
-    roots = _with_roots(classes.select("set_key", "_least"), links)
+    members = members.select("set_key", "size", "band")
+    links = staged(_links(staged(_pivot_pairs(members, percent), "near-pairs"), sets, percent), "near-links")
+    rooted = staged(_with_roots(classes.select("set_key", "_least"), links), "near-roots")
+    between = staged(_pairs_between(members.join(rooted.drop("_least"), "set_key"), sets, percent), "near-pairs")
+    bridges = staged(_links(between, sets, percent), "near-links").select(F.col("_a").alias("u"), F.col("_b").alias("v"))
+    roots = _with_roots(rooted.withColumnRenamed("root", "_first"), bridges, "_first")
     least = roots.groupBy("root").agg(F.min("_least").alias("component_id"))
     labels = roots.join(least, "root").select(F.col("set_key").alias("_key"), "component_id")
     component = F.when(F.col("_id").isNotNull(), F.coalesce("component_id", "_id"))

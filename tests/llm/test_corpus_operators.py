@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from catalog_ingest.llm.components import connected_components
 from catalog_ingest.llm.decontaminate import find_benchmark_items, remove_contaminated
 from catalog_ingest.llm.line_dedup import remove_repeated_lines
-from catalog_ingest.llm.near_duplicates import near_duplicate_groups
+from catalog_ingest.llm.near_duplicates import RARITY_BUCKETS, near_duplicate_groups, rarest_shingles
 from catalog_ingest.llm.repeated_passages import remove_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -162,3 +163,25 @@ def test_repeated_passages_equal_brute_force(spark):
     rows = remove_repeated_passages(docs, length=length).orderBy("doc_id").collect()
     assert [(bytes(r.kept_bytes), r.n_bytes, r.n_removed, r.n_spans) for r in rows] == want
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_similar_sets_share_one_of_their_rarest_shingles():
+    draw = np.random.default_rng(3)
+    counts = draw.integers(0, 9, RARITY_BUCKETS)
+    for size in (1, 4, 5, 9, 40, 333):
+        everything = draw.integers(0, 1 << 63, 2 * size).astype(np.uint64)
+        for missing in range(size // 5 + 1):  # still 80 in 100 in common
+            a, b = everything[:size], everything[missing:size]
+            assert 100 * len(b) >= 80 * len(a)
+            assert np.intersect1d(rarest_shingles(a, counts, 80), rarest_shingles(b, counts, 80)).size
+
+
+def test_links_beyond_the_pivots_are_found(spark):
+    """A made-up chain of texts, each similar to its neighbours only, and a family that shares just a template."""
+    words = [f"w{i}" for i in range(400)]
+    chain = [(i, " ".join(words[6 * i:6 * i + 100])) for i in range(50)]
+    template = " ".join(f"t{i}" for i in range(70))
+    family = [(100 + i, " ".join(f"u{i}-{k}" for k in range(30)) + " " + template) for i in range(40)]
+    rows = near_duplicate_groups(spark.createDataFrame(chain + family, "doc_id long, text string")).collect()
+    found = {r["doc_id"]: r["component_id"] for r in rows}
+    assert found == {i: 0 for i, _ in chain} | {i: i for i, _ in family}
