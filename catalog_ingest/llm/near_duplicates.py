@@ -2,8 +2,9 @@
 
 Documents with the same shingle set form one class and take part once, so that
 thousands of copies cost one row. Classes that share a band of hash minima are
-candidates. Within a band each class is compared with two pivots first, which
-joins nearly all members of a true group without forming its pairs. Classes
+candidates. Within a band each class is compared with one pivot first, the
+class that shares bands with the most others. It lies in the middle of its
+group, so this joins nearly all members without forming their pairs. Classes
 whose bands still hold several components are then matched on their rarest
 shingles: similar sets always share one of these, while texts that have no more
 than a template in common don't. So no link between candidates is lost, and a
@@ -24,7 +25,6 @@ from catalog_ingest.llm.fingerprints import _mixed, shingles
 from catalog_ingest.llm.staging import staged
 
 BANDS, ROWS = 30, 5  # a pair at similarity 0.8 shares no band with probability 7e-6
-PIVOTS = 2  # per band; the draws are the same in all bands, so bands of one group mostly agree on them
 _draws = _mixed(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
 FACTORS, SHIFTS = (_draws[:BANDS * ROWS, None] | np.uint64(1)), _draws[BANDS * ROWS:, None]
 RARITY_BUCKETS = 1 << 18  # counters that tell common shingles from rare ones; their number bounds the broadcast
@@ -102,10 +102,11 @@ def _similar_size(a: str, b: str, percent: int) -> Column:
 
 
 def _pivot_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Each class with the pivots of its bands (``u, v``)."""
-    draws = [F.min(F.struct(F.xxhash64("set_key", F.lit(i)).alias("draw"), "set_key", "size")) for i in range(PIVOTS)]
-    pivots = members.groupBy("band").agg(F.array(*draws).alias("_pivots"))
-    return (members.join(pivots, "band").select("set_key", "size", F.explode("_pivots").alias("_pivot"))
+    """Each class with the pivots of its bands (``u, v``); bands of one group mostly agree on theirs."""
+    meetings = members.groupBy("set_key").agg(F.sum("in_band").alias("_met"))
+    pivots = (members.join(meetings, "set_key").groupBy("band")
+              .agg(F.max(F.struct("_met", "set_key", "size")).alias("_pivot")))
+    return (members.join(pivots, "band")
             .where((F.col("set_key") != F.col("_pivot.set_key")) & _similar_size("size", "_pivot.size", percent))
             .select(F.greatest("set_key", "_pivot.set_key").alias("u"), F.least("set_key", "_pivot.set_key").alias("v"))
             .distinct())
@@ -199,15 +200,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                .agg(F.min("_id").alias("_least"), F.any_value("n_shingles").alias("size"),
                     F.any_value("bands").alias("bands")))
     banded = classes.select("set_key", "size", "_least", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("_n")).where("_n > 1").select("band")
+    shared = banded.groupBy("band").agg(F.count("*").alias("in_band")).where("in_band > 1")
     members = staged(banded.join(shared, "band"), "near-members")
     texts = known.join(members.select(F.col("_least").alias("_id")).distinct(), "_id", "left_semi")
     sets = staged(texts.select(_packed_set(words)("_text").alias("_s")).select("_s.*")
                   .groupBy("set_key").agg(F.any_value("shingles").alias("shingles")), "near-sets")
-    members = members.select("set_key", "size", "band")
     links = staged(_links(staged(_pivot_pairs(members, percent), "near-pairs"), sets, percent), "near-links")
     rooted = staged(_with_roots(classes.select("set_key", "_least"), links), "near-roots")
-    between = staged(_pairs_between(members.join(rooted.drop("_least"), "set_key"), sets, percent), "near-pairs")
+    between = staged(_pairs_between(members.drop("_least").join(rooted.drop("_least"), "set_key"), sets, percent), "near-pairs")
     bridges = staged(_links(between, sets, percent), "near-links").select(F.col("_a").alias("u"), F.col("_b").alias("v"))
     roots = _with_roots(rooted.withColumnRenamed("root", "_first"), bridges, "_first")
     least = roots.groupBy("root").agg(F.min("_least").alias("component_id"))
