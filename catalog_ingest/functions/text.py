@@ -25,8 +25,3 @@ def strip_bom(text: Column) -> Column:
 def sha256_hex(col: Column) -> Column:
     """Lower-case hex SHA-256 of bytes (strings are hashed as UTF-8)."""
     return F.sha2(col, 256)
-
-
-def utf8_length(text: Column) -> Column:
-    """Length in bytes of a string's UTF-8 encoding."""
-    return F.octet_length(text)

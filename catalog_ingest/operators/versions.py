@@ -11,18 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalog_ingest.operators.decode import ACCEPTED, decode_strict
 from catalog_ingest.schema import PRODUCT_FIELDS
 
 HISTORY_ORDER = ["timestamp", "partition", "offset"]
 
 
-def accepted_versions(records: DataFrame, unknown_keys: str = "ignore") -> DataFrame:
-    """Distinct records accepted by strict decoding that carry an id."""
-    decoded = decode_strict(records, unknown_keys=unknown_keys)
-    return decoded.where((F.col("status") == ACCEPTED) & F.col("id").isNotNull())
-
-
 def latest_versions(versions: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """One row per id: its newest version and ``versions`` = how many it has.
 

@@ -24,6 +24,7 @@ from catalog_ingest.schema import DEFAULT_TOPIC, PRODUCT, PRODUCT_FIELDS, RECORD
 from catalog_ingest.plans.decoded import decoded_topic
 from catalog_ingest.session import new_work_dir
 from catalog_ingest.sinks.files import discard, write_text_archive
+from catalog_ingest.sinks.quarantine import Quarantine
 from catalog_ingest.sinks.table import ProductTable
 from catalog_ingest.sinks.topic import publish_to_dump
 from catalog_ingest.sources.tables import read_archive_lines, read_offset_commits, read_product_rows
@@ -55,7 +56,7 @@ def topic_to_archive(spark: SparkSession, data_dir: str, out: str | None = None)
     return spark.read.text(f"{work}/archive").withColumnRenamed("value", "line")
 
 
-def topic_to_table(spark: SparkSession, data_dir: str, quarantine_mode: bool = True,
+def topic_to_table(spark: SparkSession, data_dir: str, quarantine_mode: bool = False,
                    out: str | None = None) -> DataFrame:
     """Strictly decode the whole topic and append it to the product table.
 
@@ -76,15 +77,46 @@ def topic_to_table(spark: SparkSession, data_dir: str, quarantine_mode: bool = T
         if quarantine_mode:
             q = decoded.where((F.col("status") == REJECTED)
                               | ((F.col("status") == ACCEPTED) & F.col("id").isNull()))
-            (q.select(*RECORD_KEY, F.coalesce("reason", F.lit("null_id")).alias("reason"),
-                      payload_text(F.col("value")).alias("value_text"))
-             .write.mode("overwrite").parquet(f"{work}/quarantine"))
+            Quarantine(spark, f"{work}/quarantine").add(
+                q.withColumn("reason", F.coalesce("reason", F.lit("null_id"))))
     finally:
         decoded.unpersist()
     return table.read()
 
 
-def topic_validate(spark: SparkSession, data_dir: str, report: bool = True) -> DataFrame:
+def topic_to_table_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`topic_to_table` that sets unusable records aside instead of failing."""
+    return topic_to_table(spark, data_dir, quarantine_mode=True)
+
+
+def quarantine_rejected(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Put every record that strict decoding rejects into a quarantine table and list the table."""
+    quarantine = Quarantine(spark, f"{out or new_work_dir(spark, 'quarantine')}/quarantine")
+    quarantine.add(decoded_topic(spark, data_dir).where(F.col("status") == REJECTED))
+    return quarantine.read().select(*RECORD_KEY, "reason", payload_text(F.col("value")).alias("value_text"))
+
+
+def replay_quarantine(quarantine: Quarantine, out: str) -> DataFrame:
+    """Decode quarantined records again with unknown keys ignored.
+
+    Those that are now accepted are written to ``out`` first, with their old
+    reason and their id, and leave the quarantine then.
+    """
+    again = decode_strict(quarantine.read().withColumnRenamed("reason", "_was"), unknown_keys="ignore")
+    again.where(F.col("status") == ACCEPTED).select(*RECORD_KEY, F.col("_was").alias("reason"), "id").write.parquet(out)
+    replayed = quarantine.spark.read.parquet(out)
+    quarantine.release(replayed)
+    return replayed
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Quarantine the topic's rejected records, then replay them; returns those that became loadable."""
+    work = out or new_work_dir(spark, "quarantine-replay")
+    quarantine_rejected(spark, data_dir, work)
+    return replay_quarantine(Quarantine(spark, f"{work}/quarantine"), f"{work}/replayed")
+
+
+def topic_validate(spark: SparkSession, data_dir: str, report: bool = False) -> DataFrame:
     """Decode every record strictly and store nothing.
 
     ``report`` returns the counts (the status of a record depends on every
@@ -98,6 +130,11 @@ def topic_validate(spark: SparkSession, data_dir: str, report: bool = True) -> D
     return R.validation_counts(records)
 
 
+def topic_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`topic_validate` that counts rejected records instead of failing on them."""
+    return topic_validate(spark, data_dir, report=True)
+
+
 # ---------------------------------------------------------------- table sync
 
 def _seeded_table(spark: SparkSession, data_dir: str, work: str) -> ProductTable:
@@ -296,10 +333,10 @@ def run_job(spark: SparkSession, data_dir: str, job: str = "validate") -> DataFr
     elif job == "archive":
         rows_out = topic_to_archive(spark, data_dir).count()
     elif job == "load_table":
-        rows_out = topic_to_table(spark, data_dir).count()
+        rows_out = topic_to_table_with_quarantine(spark, data_dir).count()
         rejected = R.validation_counts(records).first()["rejected"]
     elif job == "validate":
-        counts = topic_validate(spark, data_dir).first()
+        counts = topic_validation_report(spark, data_dir).first()
         rows_out, rejected = 0, counts["rejected"]
     else:
         work = new_work_dir(spark, "sync")

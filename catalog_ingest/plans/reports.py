@@ -17,7 +17,8 @@ from catalog_ingest.functions.text import payload_text as text_of
 from catalog_ingest.operators.versions import latest_versions
 from catalog_ingest.plans.decoded import decoded_topic, strict_view
 from catalog_ingest.schema import PRODUCT_FIELDS, RECORD_KEY, RELATIONAL
-from catalog_ingest.sources.tables import read_archive_lines, read_offset_commits, read_product_rows
+from catalog_ingest.sources.tables import (read_archive_lines, read_offset_commits, read_product_rows,
+                                           scan_id_ranges)
 from catalog_ingest.sources.topic import distinct_records, topic_snapshot
 
 
@@ -64,20 +65,10 @@ def _quarantine(spark, data_dir):
     return d.select(*RECORD_KEY, "reason", text_of(F.col("value")).alias("value_text"))
 
 
-def quarantine_rejected(spark, data_dir):
-    return _quarantine(spark, data_dir)
-
-
 def reject_reason_summary(spark, data_dir):
     return R.reject_reason_summary(_quarantine(spark, data_dir))
 
 
-def quarantine_replay(spark, data_dir):
-    d = decoded_topic(spark, data_dir)
-    return d.where((F.col("status") == "rejected") & (F.col("status_ignore") == "accepted")).select(
-        *RECORD_KEY, "reason", "id")
-
-
 def lenient_strict_diff(spark, data_dir):
     return R.lenient_strict_diff(_topic(spark, data_dir))
 
@@ -97,12 +88,16 @@ def unpack_struct_columns(spark, data_dir):
                        "updated_date")
 
 
-def product_table_scan(spark, data_dir, num_ranges: int | None = None, id_filter=None):
-    """The stored table, unchanged; an optional id predicate is pushed to the scan."""
+def product_table_scan(spark, data_dir, ranges: int | None = None, lower: int | None = None,
+                       upper: int | None = None, id_filter=None):
+    """The stored table, unchanged, in parallel ``ranges`` of id if so many are asked for.
+
+    The bounds only place the ranges; ``id_filter`` selects rows and is pushed to the scan.
+    """
     rows = read_product_rows(spark, data_dir).select(*RELATIONAL.fieldNames())
     if id_filter is not None:
         rows = rows.where(id_filter)
-    return rows
+    return scan_id_ranges(rows, ranges, lower, upper) if ranges else rows
 
 
 def ingest_milestones(spark, data_dir, step: int = 1_000_000, last: int = 9_999_999):
@@ -271,12 +266,6 @@ def archive_topic_reconcile(spark, data_dir):
     return A.reconcile_with_topic(read_archive_lines(spark, data_dir), _topic(spark, data_dir))
 
 
-def archive_reload(spark, data_dir):
-    fields = ["id", "name", "category", "priceInfo", "stock", "available", "createdDate", "updatedDate",
-              "expiryDate"]
-    return A.reload_records(read_archive_lines(spark, data_dir), fields)
-
-
 def null_profile(spark, data_dir):
     """Missing values per column of the stored table, in one pass over it."""
     from catalog_ingest.operators.quality import null_profile as profile

@@ -18,26 +18,15 @@ def topic_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/product_topic.parquet"
 
 
-def read_topic_snapshot(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+def read_topic_snapshot(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """All records of a topic dump as they are (copies included).
 
-    Decoding is CPU-bound. A small dump can come as one file with one row
-    group, which Spark scans as a single task; with ``spread`` such a scan is
-    redistributed over the available cores. Large dumps already scan as many
-    tasks and are left alone.
+    Decoding is CPU-bound, and a dump of few row groups is scanned by as few
+    tasks. ``partitions`` deals its rows out to so many; this shuffles every
+    payload, so leave it unset for dumps of many files.
     """
     df = spark.read.schema(TOPIC).parquet(path)
-    if spread:
-        df = spread_small_scan(df)
-    return df
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer tasks than the cluster has cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(partitions) if partitions else df
 
 
 def read_kafka_snapshot(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -101,11 +90,6 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(RECORD_KEY)
 
 
-def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct records of the product topic dump in ``data_dir``."""
-    return distinct_records(read_topic_snapshot(spark, topic_path(data_dir)))
-
-
 def topic_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of the product topic dump in ``data_dir``, copies included.
 

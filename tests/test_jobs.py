@@ -73,7 +73,7 @@ def test_archive_lines(spark, folder):
 def test_table_load_and_sync(spark, folder):
     topic = _distinct_topic(folder)
     accepted = {k: rd.decode_strict(r["value"]) for k, r in topic.items()}
-    loaded = jobs.topic_to_table(spark, folder)
+    loaded = jobs.topic_to_table_with_quarantine(spark, folder)
     assert loaded.count() == sum(1 for s, x in accepted.values() if s == "accepted" and x["id"] is not None)
     assert loaded.columns == RELATIONAL.fieldNames()
 

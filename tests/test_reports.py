@@ -172,7 +172,7 @@ def test_validate_counts(spark, folder):
         seen[(r["topic"], r["partition"], r["offset"])] = r["value"]
     for v in seen.values():
         c[rd.decode_strict(v)[0]] += 1
-    row = jobs.topic_validate(spark, folder).first()
+    row = jobs.topic_validation_report(spark, folder).first()
     assert (row["records"], row["accepted"], row["dropped"], row["rejected"]) == (
         len(seen), c["accepted"], c["dropped"], c["rejected"])
 
@@ -204,9 +204,9 @@ def test_shared_decoding_policies(spark, folder):
     for k, row in strict.items():
         assert all(row[f] == reject[k][1][f] for f in rd.TOP_FIELDS)
     quarantined = {(r["topic"], r["partition"], r["offset"]): r["reason"]
-                   for r in reports.quarantine_rejected(spark, folder).collect()}
+                   for r in jobs.quarantine_rejected(spark, folder).collect()}
     assert quarantined == {k: x for k, (s, x) in reject.items() if s == "rejected"}
-    replay = {(r["topic"], r["partition"], r["offset"]) for r in reports.quarantine_replay(spark, folder).collect()}
+    replay = {(r["topic"], r["partition"], r["offset"]) for r in jobs.quarantine_replay(spark, folder).collect()}
     assert replay == {k for k in seen if reject[k][0] == "rejected" and ignore[k][0] == "accepted"}
     ids = {(r["topic"], r["partition"], r["offset"]) for r in reports.parse_strict_ignore_unknown(spark, folder).collect()}
     assert ids == {k for k, (s, _) in ignore.items() if s == "accepted"}
