@@ -11,7 +11,8 @@ import pytest
 from catalog_ingest.llm.components import connected_components
 from catalog_ingest.llm.decontaminate import find_benchmark_items, remove_contaminated
 from catalog_ingest.llm.line_dedup import remove_repeated_lines
-from catalog_ingest.llm.near_duplicates import RARITY_BUCKETS, near_duplicate_groups, rarest_shingles
+from catalog_ingest.llm.near_duplicates import (RARITY_BUCKETS, _pivot_pairs, near_duplicate_groups,
+                                                 rarest_shingles)
 from catalog_ingest.llm.repeated_passages import remove_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -185,3 +186,10 @@ def test_links_beyond_the_pivots_are_found(spark):
     rows = near_duplicate_groups(spark.createDataFrame(chain + family, "doc_id long, text string")).collect()
     found = {r["doc_id"]: r["component_id"] for r in rows}
     assert found == {i: 0 for i, _ in chain} | {i: i for i, _ in family}
+
+
+def test_bands_are_compared_with_the_class_that_meets_most_others(spark):
+    bands = {10: [9, 3, 4], 11: [9, 5, 6], 12: [9, 7], 13: [3, 4]}
+    members = spark.createDataFrame([(band, key, 50, len(keys)) for band, keys in bands.items() for key in keys],
+                                    "band long, set_key long, size int, in_band long")
+    assert {tuple(r) for r in _pivot_pairs(members, 80).collect()} == {(9, 3), (9, 4), (9, 5), (9, 6), (9, 7), (4, 3)}
