@@ -3,8 +3,9 @@
 Fixed rules come first. Each further rule rejects documents whose score lies at
 or above a cutoff, chosen per stratum (a language, say). A cutoff is used only
 if an exact binomial test on labelled good documents shows that it rejects less
-than the allowed share of them. The error of the tests is divided by their
-number, so all chosen cutoffs hold at once.
+than the allowed share of them. The error is divided among the strata and rules,
+so all chosen cutoffs hold at once. Small strata share cutoffs proven on all
+strata together.
 """
 
 from __future__ import annotations
@@ -77,31 +78,48 @@ def chance_of_at_most(k: int, n: int, p: float) -> float:
     return min(total, 1.0)
 
 
+def _losses(counts: DataFrame, *group: str) -> DataFrame:
+    """``counts`` with ``lost``, the good documents at or above each level, and ``all_good``."""
+    # At most LEVELS + 1 rows in each window.
+    whole = Window.partitionBy(*group, "rule")
+    return counts.withColumns({"lost": F.sum("good").over(whole.orderBy(F.desc("level"))),
+                               "all_good": F.sum("good").over(whole)})
+
+
 def proven_cutoffs(scored: DataFrame, false_rejection: float, error: float) -> DataFrame:
     """``_stratum, rule, cutoff``: the lowest level that the tests allow and that rejects bad documents.
 
     ``scored`` has ``_stratum, good`` and one level from 0 to LEVELS per rule.
-    Each rule gets an equal part of ``false_rejection``.
+    Each rule gets an equal part of ``false_rejection``. Levels are tested from
+    strict to loose up to the first failure, so each such sequence counts as one
+    test. A stratum with too few good documents to prove anything takes the
+    cutoff proven on all strata together, raised until its own good documents
+    lose no more than the allowed share.
     """
     share = false_rejection / len(SCORES)
     levels = scored.select("_stratum", "good", F.explode(F.array(*[
         F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("level")) for rule in SCORES])).alias("_r"))
-    counts = levels.groupBy("_stratum", "_r.rule", "_r.level").agg(
-        F.sum(F.col("good").cast("long")).alias("good"), F.sum((~F.col("good")).cast("long")).alias("bad"))
-    # At most LEVELS + 1 rows in each window.
-    above = Window.partitionBy("_stratum", "rule").orderBy(F.desc("level"))
-    tried = staged(counts.withColumns({
-        "lost": F.sum("good").over(above), "caught": F.sum("bad").over(above),
-        "all_good": F.sum("good").over(Window.partitionBy("_stratum", "rule"))}), "quality-cutoffs")
-    tests = max(1, tried.select("_stratum").distinct().count() * len(SCORES) * (LEVELS + 1))
+    counts = staged(levels.groupBy("_stratum", "_r.rule", "_r.level").agg(
+        F.sum(F.col("good").cast("long")).alias("good"), F.sum((~F.col("good")).cast("long")).alias("bad")),
+        "quality-cutoffs")
+    sequences = (counts.select("_stratum").distinct().count() + 1) * len(SCORES)  # one more for all strata together
+    allowed = error / sequences
 
     @F.pandas_udf("boolean")
     def safe(lost: pd.Series, good: pd.Series) -> pd.Series:
-        return pd.Series([chance_of_at_most(int(k), int(n), share) <= error / tests for k, n in zip(lost, good)],
-                         dtype=bool)
+        return pd.Series([chance_of_at_most(int(k), int(n), share) <= allowed for k, n in zip(lost, good)], dtype=bool)
 
-    return (tried.where((F.col("caught") > 0) & (F.col("bad") > 0) & safe("lost", "all_good"))
-            .groupBy("_stratum", "rule").agg(F.min("level").alias("cutoff")))
+    # Losses only grow towards looser levels, so no level after a failure is safe.
+    proven = (F.col("bad") > 0) & safe("lost", "all_good")
+    by_stratum = _losses(counts, "_stratum")
+    own = by_stratum.where(proven).groupBy("_stratum", "rule").agg(F.min("level").alias("cutoff"))
+    together = (_losses(counts.groupBy("rule", "level").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")))
+                .where(proven).groupBy("rule").agg(F.min("level").alias("_shared")))
+    small = (F.col("all_good") > 0) & (F.pow(F.lit(1 - share), F.col("all_good")) > allowed)
+    too_loose = F.max(F.when(F.col("lost") > share * F.col("all_good"), F.col("level")))
+    lent = (by_stratum.where(small).groupBy("_stratum", "rule").agg(too_loose.alias("_too_loose")).join(together, "rule")
+            .select("_stratum", "rule", F.greatest("_shared", F.col("_too_loose") + 1).alias("cutoff")))
+    return own.unionByName(lent)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -110,8 +128,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """``id_col``, the counts of the whole text, ``base_failed`` and ``kept`` for every row of ``docs``.
 
     With probability ``1 - error`` the proven rules reject at most
-    ``false_rejection`` of the good documents of every stratum. A stratum with
-    too few labelled good documents gets no further rules. Null texts count as
+    ``false_rejection`` of the good documents of every stratum that has enough
+    labelled ones for a proof. For smaller strata that limit is proven for all
+    strata together, and their own labelled good documents must agree with it; a
+    stratum without any gets no further rules. Null texts count as
     empty and fail; null strata are a stratum of their own; labels that are null
     or contradict each other are left out.
     """
