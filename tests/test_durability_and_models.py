@@ -78,6 +78,15 @@ def test_short_descriptions_are_paired(spark):
     assert {a for a, _ in got} == {2, 3} and len(got) == 2
 
 
+def test_near_duplicates_form_whole_groups(spark):
+    words = [f"w{i}" for i in range(42)]
+    # The third text is close to the first and the second, which are not close to each other.
+    texts = [words[:35], words[7:], words, words[7:], ["other", "text"]]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts, 1)], "id long, description string")
+    got = {r.id: (r.duplicate_of, round(r.similarity, 3)) for r in near_duplicates(rows).collect()}
+    assert got == {2: (1, 0.65), 3: (1, 0.825), 4: (1, 0.65)}
+
+
 def test_integer_parts_and_type_suffixes(spark):
     texts = ["2.9999999999", "-2.99999999999999999", "1e3", '"7.5"', '"1d"', '"1.0F"', "3"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", F.try_parse_json("t").alias("v"))
