@@ -22,9 +22,11 @@ WINDOW = 20  # characters judged at once
 CLASSES = [("hex", re.compile(r"[0-9a-fA-F]+"), 3.2), ("letters and digits", re.compile(r"[A-Za-z0-9]+"), 3.9),
            ("base64", re.compile(r"[A-Za-z0-9+/_=-]+"), 4.0)]
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-# Candidates that are no secrets: words, plain numbers, UUIDs, paths of words, rulers and placeholders.
+# Candidates that are no secrets: words, plain numbers, UUIDs, paths of words and plain numbers, rulers and placeholders.
 ALLOWED = re.compile(r"""[A-Za-z]+|[0-9]+|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|"""
-                     r"""/?[A-Za-z0-9]{0,15}(?:[/_=-]+[A-Za-z0-9]{0,15})*|(?i:.*(?:example|placeholder|xxxx).*)""")
+                     r"""[/_=-]*(?:(?:[A-Za-z]{1,15}|[0-9]{1,15})[/_=-]+)*(?:[A-Za-z]{1,15}|[0-9]{1,15})?|"""
+                     r"""(?i:.*(?:example|placeholder|xxxx).*)""")
+GROUPED = re.compile(r"[A-Za-z0-9]+(?:-[A-Za-z0-9]+)+")
 _PART = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
 
@@ -56,6 +58,15 @@ def random_windows(text: str, least_bits: float) -> Iterator[tuple[int, int]]:
         yield begin, end
 
 
+def random_groups(text: str) -> Iterator[tuple[int, int]]:
+    """Random windows of a key written in equal groups (``A7fK9-Qm2Xz-...``), judged without its hyphens."""
+    groups = text.split("-")
+    if GROUPED.fullmatch(text) and len(set(map(len, groups))) == 1:
+        size = len(groups[0])
+        for a, b in random_windows("".join(groups), CLASSES[1][2]):
+            yield a + a // size, b + (b - 1) // size
+
+
 def find_secrets(text: str | None) -> list[Span]:
     """``(kind, start, end)`` in code points, by start and then kind."""
     text = text or ""
@@ -64,7 +75,7 @@ def find_secrets(text: str | None) -> list[Span]:
     for found in CANDIDATE.finditer(text):
         if ALLOWED.fullmatch(found[0]):
             continue
-        random = set()
+        random = {(found.start() + a, found.start() + b) for a, b in random_groups(found[0])}
         for _, members, least_bits in CLASSES:
             for run in members.finditer(found[0]):
                 at = found.start() + run.start()
