@@ -11,6 +11,8 @@ shingles of the candidate documents.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +21,30 @@ from catalog_ingest.llm.staging import staged
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def shingle_hashes(text: Column, words: int) -> Column:
-    """Distinct hashes of ``words`` consecutive words; of a shorter text, of all its words at once."""
+def word_hashes(text: Column) -> Column:
+    """Hashes of the words in text order."""
     plain = F.translate(text, UPPER, LOWER)
-    hashed = F.transform(F.filter(F.split(plain, r"[\x20\x09-\x0D]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
+    return F.transform(F.filter(F.split(plain, r"[\x20\x09-\x0D]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
+
+
+def shingle_hashes(text: Column, words: int, shorter: Sequence[int] = ()) -> Column:
+    """Distinct hashes of ``words`` consecutive words; of a shorter text, of all its words at once.
+
+    Each length in ``shorter`` adds the hashes of so many consecutive words.
+    """
+    nothing = F.array().cast("array<bigint>")
+
+    def windows(h: Column, n: int) -> Column:
+        return F.when(F.size(h) >= n, F.transform(
+            F.sequence(F.lit(0), F.greatest(F.size(h) - n, F.lit(0))),
+            lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(n)])))
+
+    def every(h: Column) -> Column:
+        usual = windows(h, words).when(F.size(h) > 0, F.array(F.xxhash64(h))).otherwise(nothing)
+        return F.concat(usual, *[windows(h, n).otherwise(nothing) for n in shorter]) if shorter else usual
+
     # Bound through a one-element array, so that the words are split once a row.
-    several = F.transform(F.array(hashed), lambda h: F.when(F.size(h) >= words, F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(h) - words, F.lit(0))),
-        lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(words)])))
-        .when(F.size(h) > 0, F.array(F.xxhash64(h))).otherwise(F.array().cast("array<bigint>")))
-    return F.array_distinct(F.element_at(several, 1))
+    return F.array_distinct(F.element_at(F.transform(F.array(word_hashes(text)), every), 1))
 
 
 def size_partitioned_sketches(items: DataFrame, containment: float) -> DataFrame:
@@ -45,22 +61,24 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
 
     Null and empty texts on either side, and rows without an id, match nothing.
     Rows that repeat an id or an item count once, with their highest containment.
-    An item with fewer than ``words`` words matches only a document that consists
-    of the same words.
+    An item with fewer than ``words`` words is found wherever all its words follow
+    each other in the same order.
     """
     items = staged(size_partitioned_sketches(
         benchmark.where(F.col(item_col).isNotNull() & F.col(item_text_col).isNotNull())
-        .select(F.col(item_col).alias("_item"), shingle_hashes(F.col(item_text_col), words).alias("shingles"))
+        .select(F.col(item_col).alias("_item"), shingle_hashes(F.col(item_text_col), words).alias("shingles"),
+                F.size(word_hashes(F.col(item_text_col))).alias("_length"))
         .where(F.size("shingles") > 0), containment), "benchmark-sketches")
+    shorter = sorted(r["_length"] for r in items.where(F.col("_length") < words).select("_length").distinct().collect())
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("_doc"), F.col(text_col).alias("_text"))
     sketches = items.select("_item", F.explode("sketch").alias("_hash"))
-    found = (texts.select("_doc", F.explode(shingle_hashes(F.col("_text"), words)).alias("_hash"))
+    found = (texts.select("_doc", F.explode(shingle_hashes(F.col("_text"), words, shorter)).alias("_hash"))
              .join(sketches, "_hash").select("_doc", "_item").distinct())
     candidates = staged(found, "benchmark-candidates")
     share = F.size(F.array_intersect("shingles", "_all")) / F.size("shingles")
     whole = texts.join(candidates.select("_doc").distinct(), "_doc", "left_semi").select(
-        "_doc", shingle_hashes(F.col("_text"), words).alias("_all"))
+        "_doc", shingle_hashes(F.col("_text"), words, shorter).alias("_all"))
     return (candidates.join(whole, "_doc").join(items.select("_item", "shingles"), "_item")
             .groupBy(F.col("_doc").alias(id_col), F.col("_item").alias(item_col))
             .agg(F.max(share).alias("containment")).where(F.col("containment") >= containment - 1e-12))

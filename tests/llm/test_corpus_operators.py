@@ -122,9 +122,10 @@ def test_benchmark_items_equal_brute_force(spark):
             item[draw.randrange(len(item))] = "changed"
         docs.append(" ".join(words(draw.randrange(200)) + (item if i % 3 else []) + words(draw.randrange(200))).upper())
     docs += ["Two  Words", "two words more", None, ""]
+    sizes = [min(5, len((t or "").split())) for t in items]  # a short item is looked for as a whole
     sets = [_shingles(t, 5) for t in items]
     want = {(d, i) for d, t in enumerate(docs) for i, s in enumerate(sets)
-            if s and 100 * len(s & _shingles(t, 5)) >= 80 * len(s)}
+            if s and 100 * len(s & _shingles(t, sizes[i])) >= 80 * len(s)}
     table = spark.createDataFrame(list(enumerate(docs)) + [(None, docs[1])], "doc_id long, text string")
     bench = spark.createDataFrame(list(enumerate(items)) + [(0, items[0]), (None, "x")], "item_id long, text string")
     rows = find_benchmark_items(table, bench).collect()
@@ -134,6 +135,14 @@ def test_benchmark_items_equal_brute_force(spark):
     assert find_benchmark_items(table, bench.limit(0)).count() == find_benchmark_items(table.limit(0), bench).count() == 0
 
 
+def test_short_benchmark_items_inside_longer_documents(spark):
+    items = spark.createDataFrame([(1, "Why?"), (2, "who  wrote it"), (3, "name the largest lake")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "one day they asked who wrote IT and why? nobody knew"), (2, "it wrote who"),
+                                  (3, "please name the largest lake"), (4, "name the lake")], "doc_id long, text string")
+    rows = find_benchmark_items(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in rows) == [(1, 1, 1.0), (1, 2, 1.0), (3, 3, 1.0)]
+
+
 def test_repeated_passages_equal_brute_force(spark):
     draw, length = random.Random(8), 400
     passages = ["".join(draw.choices("abcdeé ", k=n)) for n in (390, 399, 401, 450, 900, 2000)] + ["a" * 700, "ab" * 300]
