@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from catalog_ingest.functions import json_leaves as J
 from catalog_ingest.operators.graph import connected_components
 from catalog_ingest.operators.models import classify_categories, near_duplicates, price_anomalies
+from catalog_ingest.plans.analytics import supplier_category_classifier
 from catalog_ingest.schema import RELATIONAL
 from catalog_ingest.sinks.table import ProductTable
 from catalog_ingest.session import new_work_dir
@@ -64,6 +65,18 @@ def test_every_version_without_a_category_gets_one(spark):
     assert sum(truth[i] == got[i].lower() for i in got) >= 0.9 * len(got)
 
 
+def test_suppliers_versions_without_a_category_get_one(spark, sf001):
+    payloads = spark.read.parquet(f"{sf001}/supplier_topic.parquet").select(
+        "partition", "offset", F.get_json_object(F.col("value").cast("string"), "$.id").alias("id"),
+        F.get_json_object(F.col("value").cast("string"), "$.category").alias("category")).collect()
+    without = {(r.partition, r.offset) for r in payloads if r.id and not (r.category or "").strip()}
+    rows = supplier_category_classifier(spark, sf001).collect()
+    got = {(r.partition, r.offset) for r in rows}
+    assert got and got <= without and len(got) == len(rows)
+    assert len(got) >= 0.9 * len(without)  # the others are rejected records
+    assert all(r.predicted_category for r in rows)
+
+
 def test_outliers_are_found_in_small_uniform_and_incomplete_kinds(spark):
     usual = [(i, "x", "Mugs", None, 10.0 + i % 5) for i in range(40)]
     odd = [(100, "x", "Mugs", None, 900.0), (101, "x", "Mugs", "tin", 800.0), (102, "x", None, None, 700.0)]
