@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_ingest.llm.byte_bpe import decode_ids, encode_texts
+from catalog_ingest.llm.collocations import mine_collocations
 from catalog_ingest.llm.decontaminate import find_benchmark_items
 from catalog_ingest.llm.language import identify_language
 from catalog_ingest.llm.line_dedup import remove_repeated_lines
@@ -16,7 +17,9 @@ from catalog_ingest.llm.near_duplicates import near_duplicate_groups
 from catalog_ingest.llm.quality_rules import judge_quality
 from catalog_ingest.llm.repeated_passages import remove_repeated_passages
 from catalog_ingest.llm.secret_scan import scan_secrets
+from catalog_ingest.llm.source_divergence import audit_sources
 from catalog_ingest.llm.url_filter import filter_urls, labelled_urls, train_url_model
+from catalog_ingest.llm.vector_search import search_vectors
 
 LANGUAGES = ("en", "fr", "de", "es")
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -98,3 +101,19 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate component of every document, on shingles of two words."""
     return near_duplicate_groups(_table(spark, sf_dir, "documents"), words=2)
+
+
+def source_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words, and by which terms."""
+    return audit_sources(_table(spark, sf_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best matches among all embeddings for every hundredth one."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    return search_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def document_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The collocations of each language, best first."""
+    return mine_collocations(_table(spark, sf_dir, "documents"))
