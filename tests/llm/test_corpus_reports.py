@@ -75,8 +75,8 @@ def test_large_counts_stay_exact(spark, monkeypatch):
     # Made-up counts whose products pass 64 bits.
     a, l, r = 3_000_000_019, 4_000_000_007, 5_000_000_029
     counts = [("en", "", 0, 10 ** 12), ("en", "x", 1, l), ("en", "y", 1, r), ("en", "x y", 2, a)]
-    table = spark.createDataFrame(counts, "lang string, phrase string, words int, n long")
-    monkeypatch.setattr(collocations, "phrase_counts", lambda *_: table)
+    table = spark.createDataFrame(counts, "lang string, phrase string, words int, a long")
+    monkeypatch.setattr(collocations, "frequent_phrases", lambda *_: table)
     found = mine_collocations(spark.createDataFrame([], "text string, lang string")).first()
     assert found["score"] == 10 ** 6 * a * a // (l * r)
 
