@@ -11,6 +11,10 @@ rules the catalog uses:
   first reason that applies, in this order: null_value, empty, unreadable,
   not_object, unknown_key, bad_type, out_of_range, bad_date.
 
+Most records have a clean shape: every value is of the kind its field wants. Spark
+describes a record's shape in one step, and clean ones are read as one struct. Only
+the others are read field by field.
+
 The parse sits below an ``explode`` of a one-element array, which filters
 cannot be pushed through; without it, a filter on any decoded column would be
 rewritten onto the raw payload and parse it a second time.
@@ -18,6 +22,8 @@ rewritten onto the raw payload and parse it a second time.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,16 +33,9 @@ from catalog_ingest.functions.text import BOM, strip_bom
 from catalog_ingest.schema import PRIMITIVE_DEFAULTS, PRODUCT
 from catalog_ingest.session import ensure_decoding_conf
 
-# Building the decoding expressions takes thousands of calls into the JVM;
-# they depend only on the schema and the mode, so each set is built once per
-# process and reused by every DataFrame that decodes.
-_EXPRESSIONS: dict = {}
-
-
-def _memo(key, build):
-    if key not in _EXPRESSIONS:
-        _EXPRESSIONS[key] = build()
-    return _EXPRESSIONS[key]
+# Building the expressions takes thousands of calls into the JVM. They depend only on the
+# schema and the rules, so each set is built once per process.
+_memo = functools.lru_cache(maxsize=64)
 
 ACCEPTED, DROPPED, REJECTED = "accepted", "dropped", "rejected"
 REASONS = ["null_value", "empty", "unreadable", "not_object", "unknown_key",
@@ -83,194 +82,172 @@ def stage(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
 
 
-def _stage_tokens(df: DataFrame, product: T.StructType, root: Column,
-                  root_kind: Column, mode: str) -> DataFrame:
-    """Extract every leaf token once, then classify its kind once.
-
-    ``root`` and ``root_kind`` must be the same expressions for a given
-    ``mode`` (they are cached under it).
-    """
-    def build():
-        tok = {}
-        for f in product.fields:
-            tok[f"_t:{f.name}"] = F.variant_get(root, f"$['{f.name}']", "variant")
-            if isinstance(f.dataType, T.StructType):
-                for sub in f.dataType.fields:
-                    tok[f"_t:{f.name}.{sub.name}"] = F.variant_get(
-                        root, f"$['{f.name}']['{sub.name}']", "variant")
-        schemas = {f"_s:{k[3:]}": J.token_schema(F.col(f"`{k}`")) for k in tok}
-        kinds = {f"_k:{k[3:]}": J.kind_from_schema(F.col(f"`_s:{k[3:]}`")) for k in tok}
-        kinds["_k:$"] = root_kind
-        return tok, schemas, kinds
-
-    tok, schemas, kinds = _memo(("tokens", product.json(), mode), build)
-    df = df.withColumns(tok)
-    df = stage(df.withColumns(schemas))
-    df = df.withColumns(kinds)
-    return stage(df.drop(*[c for c in df.columns if c.startswith("_s:")]))
-
-
-def _root_kind(text_start: Column, root: Column) -> Column:
-    """Kind of the whole payload, from its first non-blank character.
-
-    Only called where the parse succeeded, so ``{`` means an object and
-    ``n`` the literal null; this avoids describing the whole record's schema.
-    """
-    return (F.when(root.isNull(), F.lit(J.MISSING))
-            .when(text_start == "{", F.lit(J.OBJECT))
-            .when(text_start == "n", F.lit(J.NULL))
-            .otherwise(F.lit("other")))
+def _shape_pattern(dtype: T.DataType) -> str:
+    """Pattern of Spark's description of a JSON value that reads as ``dtype`` without any conversion rule."""
+    number = r"BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)"
+    if isinstance(dtype, T.StructType):  # described in the order of names; any field may be missing
+        fields = (f"(?:{f.name}: (?:{_shape_pattern(f.dataType)})(?:, |(?=>)))?"
+                  for f in sorted(dtype.fields, key=lambda f: f.name))
+        kind = f"OBJECT<{''.join(fields)}>"
+    elif isinstance(dtype, T.ArrayType):
+        kind = f"ARRAY<(?:{_shape_pattern(dtype.elementType)})>"
+    elif isinstance(dtype, T.MapType):
+        kind = r"OBJECT<(?:[^:,<>`]+: (?:STRING|VOID)(?:, |(?=>)))*>"
+    else:
+        kind = {T.LongType: "BIGINT", T.IntegerType: "BIGINT", T.DoubleType: number, T.StringType: "STRING",
+                T.BooleanType: "BOOLEAN", T.DateType: "BIGINT|STRING|ARRAY<BIGINT>"}[type(dtype)]
+    return f"{kind}|VOID"
 
 
-def _t(name: str) -> Column:
-    return F.col(f"`_t:{name}`")
+def _read_as(dtype: T.DataType) -> str:
+    """SQL type to read at once: dates as their text, integers in full width."""
+    if isinstance(dtype, T.StructType):
+        return f"struct<{','.join(f'{f.name}:{_read_as(f.dataType)}' for f in dtype.fields)}>"
+    return {"int": "bigint", "date": "string"}.get(dtype.simpleString(), dtype.simpleString())
 
 
-def _k(name: str) -> Column:
-    return F.col(f"`_k:{name}`")
+def _read_clean(df: DataFrame, product: T.StructType, strict: bool) -> DataFrame:
+    """Read records of a clean shape in one step.
 
-
-def _strict_leaves(product: T.StructType) -> tuple[dict[str, Column], dict[str, Column]]:
-    """Ungated value and error of every leaf, keyed by leaf name."""
-    values, errors = {}, {}
+    ``_clean`` tells whether ``_read``, with the date columns ``_date:...``, holds the whole record.
+    """
+    shape = F.when(F.col(_START) == "{", F.schema_of_variant(_JSON))
+    df = stage(df.withColumn("_shape", shape))
+    plain = F.col("_shape").rlike(f"^(?:{_shape_pattern(product)})$")
+    df = stage(df.withColumn("_read", F.when(plain, F.try_variant_get(_JSON, "$", _read_as(product)))))
+    dates, fits = {}, F.col("_read").isNotNull()
     for f in product.fields:
-        x, kind, dtype = _t(f.name), _k(f.name), f.dataType
-        if isinstance(dtype, T.StructType):
-            for sub in dtype.fields:
-                leaf = f"{f.name}.{sub.name}"
-                values[leaf], errors[leaf] = J.strict_scalar(_t(leaf), _k(leaf), sub.dataType)
-            errors[f.name] = (F.when(J._absent(kind), F.lit(None).cast("string"))
-                              .when(kind != J.OBJECT, F.lit("bad_type")))
-        elif isinstance(dtype, T.ArrayType):
-            values[f.name], errors[f.name] = J.read_array(x, kind, dtype, strict=True)
-        elif isinstance(dtype, T.MapType):
-            values[f.name], errors[f.name] = J.read_string_map(x, kind)
-        else:
-            values[f.name], errors[f.name] = J.strict_scalar(x, kind, dtype)
-    return values, errors
-
-
-def _e(name: str) -> Column:
-    return F.col(f"`_e:{name}`")
-
+        value = F.col(f"_read.{f.name}")
+        if isinstance(f.dataType, T.IntegerType):
+            fits = fits & (value.isNull() | value.between(-2 ** 31, 2 ** 31 - 1))
+        elif isinstance(f.dataType, T.DateType):
+            iso, array = value.rlike(J.ISO_DATE), value.rlike(r"^\[[0-9]{4},[0-9]{1,2},[0-9]{1,2}\]$")
+            day = F.when(iso, value.try_cast("date")).when(array, F.translate(value, ",[]", "-").try_cast("date"))
+            if strict:
+                day = day.otherwise(F.date_from_unix_date(F.when(value.rlike("^[0-9]{1,6}$"), value.cast("int"))))
+            dates[f"_date:{f.name}"] = day
+            # The text of an array or number could also stand in quotes.
+            quoted = F.contains("_shape", F.lit(f"{f.name}: STRING"))
+            fits = fits & (value.isNull() | (F.col(f"`_date:{f.name}`").isNotNull() & (iso == quoted)))
+    return stage(stage(df.withColumns(dates)).withColumn("_clean", F.coalesce(fits, F.lit(False))))
+
+
+def _leaves(product: T.StructType) -> list[tuple[str, T.DataType]]:
+    """Path and type of every field, those inside structs included."""
+    out = []
+    for f in product.fields:
+        out.append((f.name, f.dataType))
+        if isinstance(f.dataType, T.StructType):
+            out += [(f"{f.name}.{sub.name}", sub.dataType) for sub in f.dataType.fields]
+    return out
 
-def _r(name: str) -> Column:
-    return F.col(f"`_r:{name}`")
 
+def _read_leaf(x: Column, kind: Column, dtype: T.DataType, strict: bool) -> tuple[Column, Column]:
+    """(text of the value, error) of one field."""
+    if isinstance(dtype, T.StructType):
+        return F.when(kind == J.OBJECT, "object"), F.when(~J._absent(kind) & (kind != J.OBJECT), "bad_type")
+    if isinstance(dtype, T.ArrayType):
+        return F.lit("array"), J.read_array(x, kind, dtype, strict)[1]
+    if isinstance(dtype, T.MapType):
+        return F.lit("map"), J.read_string_map(x, kind)[1]
+    if strict:
+        value, error = J.strict_scalar(x, kind, dtype)
+        return value.cast("string"), error
+    return J.lenient_scalar(x, kind, dtype).cast("string"), F.lit(None).cast("string")
 
-def _gated(name: str) -> Column:
-    return F.when(_e(name).isNull() & ~J._absent(_k(name)), _r(name))
 
+@_memo
+def _read_each(product: T.StructType, strict: bool) -> Column:
+    """``array<struct<text, error>>``: every field of a record read by the full rules, in the order of `_leaves`.
 
-def _strict_fields(product: T.StructType) -> tuple[dict[str, Column], list[Column]]:
-    """Field values and errors from the materialised leaf columns."""
-    values, errors = {}, []
-    for f in product.fields:
-        dtype = f.dataType
+    One expression serves all fields of a type, so that the plan stays small.
+    """
+    leaves = _leaves(product)
+    types = {dtype.simpleString(): dtype for _, dtype in leaves}
+    paths = ",".join(f"struct('$.{path}' AS path, '{dtype.simpleString()}' AS type)" for path, dtype in leaves)
+    found = F.transform(F.expr(f"array({paths})"), lambda leaf: F.struct(
+        leaf["type"].alias("type"), F.variant_get(F.col(_JSON), leaf["path"], "variant").alias("x")))
+    kinds = F.transform(found, lambda leaf: F.struct(
+        leaf["type"].alias("type"), leaf["x"].alias("x"), J.kind_from_schema(J.token_schema(leaf["x"])).alias("kind")))
+
+    def read(leaf: Column) -> Column:
+        text, error = F.lit(None).cast("string"), F.lit(None).cast("string")
+        for name, dtype in types.items():
+            one, wrong = _read_leaf(leaf["x"], leaf["kind"], dtype, strict)
+            text = F.when(leaf["type"] == name, one).otherwise(text)
+            error = F.when(leaf["type"] == name, wrong).otherwise(error)
+        return F.struct(F.when(~J._absent(leaf["kind"]), text).alias("text"), error.alias("error"))
+
+    return F.transform(kinds, read)
+
+
+@_memo
+def _fields(product: T.StructType, strict: bool) -> dict[str, Column]:
+    """Typed fields, from ``_read`` where the record is clean, else from ``_each``."""
+    number = {path: i for i, (path, _) in enumerate(_leaves(product))}
+
+    def value(path: str, dtype: T.DataType, default=None) -> Column:
+        at = F.col("_each")[number[path]]
         if isinstance(dtype, T.StructType):
-            leaves, leaf_errors = [], []
-            for sub in dtype.fields:
-                leaf = f"{f.name}.{sub.name}"
-                v = _gated(leaf)
-                if isinstance(sub.dataType, T.DoubleType):
-                    v = F.coalesce(v, F.lit(0.0))  # missing or null inside a present struct
-                leaves.append(v.alias(sub.name))
-                leaf_errors.append(_e(leaf))
-            values[f.name] = F.when(_k(f.name) == J.OBJECT, F.struct(*leaves))
-            errors.append(F.coalesce(_e(f.name), F.when(_k(f.name) == J.OBJECT,
-                                                       _earliest(leaf_errors))))
+            subs = [value(f"{path}.{sub.name}", sub.dataType, 0.0 if isinstance(sub.dataType, T.DoubleType) else None)
+                    .alias(sub.name) for sub in dtype.fields]
+            return F.when(F.when(F.col("_clean"), F.col(f"_read.{path}").isNotNull()).otherwise(at["text"].isNotNull()),
+                          F.struct(*subs))
+        if isinstance(dtype, (T.ArrayType, T.MapType)):
+            slow = F.when(at["text"].isNotNull() & at["error"].isNull(),
+                          F.try_variant_get(_JSON, f"$.{path}", dtype.simpleString()))
         else:
-            v = _gated(f.name)
-            if f.name in PRIMITIVE_DEFAULTS:
-                v = F.coalesce(v, F.lit(PRIMITIVE_DEFAULTS[f.name]).cast(dtype))
-            values[f.name] = v
-            errors.append(_e(f.name))
-    return values, errors
-
+            slow = F.when(at["error"].isNull(), at["text"]).try_cast(dtype)
+        fast = F.col(f"`_date:{path}`") if isinstance(dtype, T.DateType) else F.col(f"_read.{path}").cast(dtype)
+        both = F.when(F.col("_clean"), fast).otherwise(slow)
+        return both if default is None or not strict else F.coalesce(both, F.lit(default).cast(dtype))
 
-def _fields_and_error(product: T.StructType) -> tuple[dict[str, Column], Column]:
-    values, errors = _strict_fields(product)
-    return values, _earliest(errors)
+    return {f.name: value(f.name, f.dataType, PRIMITIVE_DEFAULTS.get(f.name)) for f in product.fields}
 
 
-def _earliest(errors: list[Column]) -> Column:
-    """The field error that ranks first among bad_type, out_of_range, bad_date."""
-    out = None
-    for code in FIELD_ERRORS:
-        hit = F.lit(False)
-        for e in errors:
-            hit = hit | F.coalesce(e == F.lit(code), F.lit(False))
-        out = F.when(hit, F.lit(code)) if out is None else out.when(hit, F.lit(code))
-    return out.otherwise(F.lit(None).cast("string"))
+@_memo
+def _has_unknown_keys(product: T.StructType) -> Column:
+    def beyond(x: Column, known: T.StructType) -> Column:
+        return F.coalesce(F.size(J.unknown_keys(x, known.fieldNames())) > 0, F.lit(False))
 
-
-def _unknown_key_flag(product: T.StructType, root: Column) -> Column:
-    checks = [F.size(J.unknown_keys(root, [f.name for f in product.fields])) > 0]
+    flag = beyond(F.col(_JSON), product)
     for f in product.fields:
         if isinstance(f.dataType, T.StructType):
-            sub = _t(f.name)
-            checks.append((_k(f.name) == J.OBJECT)
-                          & (F.size(J.unknown_keys(sub, [s.name for s in f.dataType.fields])) > 0))
-    flag = checks[0]
-    for c in checks[1:]:
-        flag = flag | F.coalesce(c, F.lit(False))
-    return F.coalesce(flag, F.lit(False))
+            flag = flag | beyond(F.variant_get(_JSON, f"$.{f.name}", "variant"), f.dataType)
+    return flag
 
 
 def decode_strict(df: DataFrame, unknown_keys: str = "reject", product: T.StructType = PRODUCT,
-                  value_col: str = "value", keep_parse: bool = False,
-                  flag_unknown_keys: bool = False) -> DataFrame:
+                  value_col: str = "value", keep_parse: bool = False) -> DataFrame:
     """Add ``status``, ``reason`` and the typed product fields.
 
     ``unknown_keys``: ``reject`` (a key outside the schema rejects the record)
     or ``ignore`` (such keys are skipped, as the continuous table sync reads).
-    Fields are NULL unless the record is accepted. ``flag_unknown_keys`` adds
-    ``has_unknown_keys`` so one decode can answer for both policies: under
-    ``reject`` a record is rejected as ``unknown_key`` exactly when it is an
-    object with unknown keys whose reason under ``ignore`` is a field error or
-    none.
+    Fields are NULL unless the record is accepted.
     """
     if unknown_keys not in ("reject", "ignore"):
         raise ValueError("unknown_keys must be 'reject' or 'ignore'")
     if _JSON not in df.columns:
         df = parse_payload(df, value_col)
     root = F.col(_JSON)
-    staged = _stage_tokens(df, product, root, _root_kind(F.col(_START), root), "strict")
-    leaf_values, leaf_errors = _memo(("leaves", product.json()), lambda: _strict_leaves(product))
-    unknown = _memo(("unknown", product.json()), lambda: _unknown_key_flag(product, root))
-    staged = staged.withColumns({f"_r:{n}": c for n, c in leaf_values.items()})
-    staged = staged.withColumns({f"_e:{n}": c for n, c in leaf_errors.items()})
-    staged = stage(staged.withColumn("_d:unknown", unknown)
-                   .drop(*[c for c in staged.columns if c.startswith("_t:")]))
-    values, field_error_expr = _memo(("fields", product.json()), lambda: _fields_and_error(product))
-    staged = staged.withColumn("_d:field_error", field_error_expr)
-    staged = staged.withColumns({f"_v:{name}": col for name, col in values.items()})
-    staged = stage(staged.drop(*[c for c in staged.columns if c[:3] in ("_r:", "_e:")]))
-    raw = F.col(value_col)
-    field_error = F.col("`_d:field_error`")
-    unknown = F.col("`_d:unknown`") if unknown_keys == "reject" else F.lit(False)
-    reason = (F.when(raw.isNull(), F.lit("null_value"))
-              .when(F.col(_SIZE) == 0, F.lit("empty"))
-              .when(~F.col(_UTF8) | root.isNull(), F.lit("unreadable"))
-              .when(_k("$") == J.NULL, F.lit(None).cast("string"))
-              .when(_k("$") != J.OBJECT, F.lit("not_object"))
-              .when(unknown, F.lit("unknown_key"))
-              .otherwise(field_error))
-    staged = staged.withColumn("reason", reason)
-    status = (F.when(F.col("reason").isNotNull(), F.lit(REJECTED))
-              .when(_k("$") == J.NULL, F.lit(DROPPED))
-              .otherwise(F.lit(ACCEPTED)))
-    staged = staged.withColumn("status", status)
+    before = [c for c in df.columns if keep_parse or c not in INTERNAL]
+    known = _read_clean(df, product, strict=True)
+    other_object = (F.col(_START) == "{") & root.isNotNull() & ~F.col("_clean")
+    unknown = other_object & _has_unknown_keys(product) if unknown_keys == "reject" else F.lit(False)
+    known = stage(known.withColumns({"_each": F.when(other_object, _read_each(product, strict=True)),
+                                     "_unknown": unknown}))
+    reason = (F.when(F.col(value_col).isNull(), "null_value").when(F.col(_SIZE) == 0, "empty")
+              .when(~F.col(_UTF8) | root.isNull(), "unreadable")
+              .when(F.col(_START) == "n", F.lit(None))
+              .when(F.col(_START) != "{", "not_object")
+              .when(F.col("_unknown"), "unknown_key"))
+    for error in FIELD_ERRORS:
+        reason = reason.when(F.array_contains("_each.error", error), error)
+    judged = stage(known.withColumn("reason", reason.cast("string")).withColumn(
+        "status", F.when(F.col("reason").isNotNull(), REJECTED).when(F.col(_START) == "n", DROPPED).otherwise(ACCEPTED)))
     ok = F.col("status") == ACCEPTED
-    if flag_unknown_keys:
-        staged = staged.withColumn("has_unknown_keys", (_k("$") == J.OBJECT) & F.col("`_d:unknown`"))
-    staged = stage(staged)
-    out = staged.withColumns({f.name: F.when(ok, F.col(f"`_v:{f.name}`")).cast(f.dataType)
-                              for f in product.fields})
-    drop = [c for c in out.columns if c[:3] in ("_t:", "_k:", "_v:", "_d:", "_r:", "_e:")]
-    if not keep_parse:
-        drop += [c for c in INTERNAL if c in out.columns]
-    return out.drop(*drop)
+    fields = [F.when(ok, c).alias(name) for name, c in _fields(product, strict=True).items()]
+    return judged.select(*[F.col(f"`{c}`") for c in before], "reason", "status", *fields)
 
 
 def decode_lenient(df: DataFrame, product: T.StructType = PRODUCT, value_col: str = "value",
@@ -278,36 +255,14 @@ def decode_lenient(df: DataFrame, product: T.StructType = PRODUCT, value_col: st
     """Add the 21 product fields typed leniently (``prefix`` is prepended to names)."""
     if _JSON not in df.columns:
         df = parse_payload(df, value_col)
+    root = F.col(_JSON)
+    before = [c for c in df.columns if keep_parse or c not in INTERNAL]
     # A byte-order mark means the text does not start with an object.
-    root = F.when(~F.col(_BOM), F.col(_JSON))
-    staged = _stage_tokens(df, product, root, _root_kind(F.col(_START), root), "lenient")
-    cols = _memo(("lenient", product.json(), prefix), lambda: _lenient_columns(product, prefix))
-    out = staged.withColumns(cols)
-    drop = [c for c in out.columns if c.startswith("_t:") or c.startswith("_k:")]
-    if not keep_parse:
-        drop += [c for c in INTERNAL if c in out.columns]
-    return out.drop(*drop)
-
-
-def _lenient_columns(product: T.StructType, prefix: str) -> dict[str, Column]:
-    is_object = _k("$") == J.OBJECT
-    cols = {}
-    for f in product.fields:
-        x, kind, dtype = _t(f.name), _k(f.name), f.dataType
-        if isinstance(dtype, T.StructType):
-            leaves = [J.lenient_scalar(_t(f"{f.name}.{s.name}"), _k(f"{f.name}.{s.name}"),
-                                       s.dataType).alias(s.name) for s in dtype.fields]
-            v = F.when(kind == J.OBJECT, F.struct(*leaves))
-        elif isinstance(dtype, T.ArrayType):
-            v, e = J.read_array(x, kind, dtype, strict=False)
-            v = F.when(e.isNull(), v)
-        elif isinstance(dtype, T.MapType):
-            v, e = J.read_string_map(x, kind)
-            v = F.when(e.isNull(), v)
-        else:
-            v = J.lenient_scalar(x, kind, dtype)
-        cols[prefix + f.name] = F.when(is_object, v).cast(dtype)
-    return cols
+    is_object = (F.col(_START) == "{") & root.isNotNull() & ~F.col(_BOM)
+    known = _read_clean(df, product, strict=False)
+    known = stage(known.withColumn("_each", F.when(is_object & ~F.col("_clean"), _read_each(product, strict=False))))
+    fields = [F.when(is_object, c).alias(prefix + name) for name, c in _fields(product, strict=False).items()]
+    return known.select(*[F.col(f"`{c}`") for c in before], *fields)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -21,11 +21,11 @@ from catalog_ingest.operators.encode import encode_messages, to_relational, unpa
 from catalog_ingest.operators.generate import generate_products
 from catalog_ingest.operators.versions import latest_versions
 from catalog_ingest.schema import DEFAULT_TOPIC, PRODUCT, PRODUCT_FIELDS, RECORD_KEY, RELATIONAL
-from catalog_ingest.plans.decoded import decoded_topic
+from catalog_ingest.plans.reports import rejected_records, versions
 from catalog_ingest.session import new_work_dir
 from catalog_ingest.sinks.files import discard, write_text_archive
 from catalog_ingest.sinks.quarantine import Quarantine
-from catalog_ingest.sinks.table import ProductTable
+from catalog_ingest.sinks.table import Positions, ProductTable
 from catalog_ingest.sinks.topic import publish_to_dump
 from catalog_ingest.sources.tables import read_archive_lines, read_offset_commits, read_product_rows
 from catalog_ingest.sources.topic import distinct_records, read_topic_stream, topic_path, topic_snapshot
@@ -65,7 +65,7 @@ def topic_to_table(spark: SparkSession, data_dir: str, quarantine_mode: bool = F
     with their reason; otherwise the first such record fails the job.
     """
     work = out or new_work_dir(spark, "topic-to-table")
-    decoded = decoded_topic(spark, data_dir)
+    decoded = distinct_records(decode_strict(topic_snapshot(spark, data_dir)))
     if not quarantine_mode:
         usable = (F.col("status") != REJECTED) & ((F.col("status") != ACCEPTED) | F.col("id").isNotNull())
         decoded = decoded.where(F.assert_true(usable, "rejected record or record without id in topic").isNull())
@@ -92,7 +92,7 @@ def topic_to_table_with_quarantine(spark: SparkSession, data_dir: str) -> DataFr
 def quarantine_rejected(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Put every record that strict decoding rejects into a quarantine table and list the table."""
     quarantine = Quarantine(spark, f"{out or new_work_dir(spark, 'quarantine')}/quarantine")
-    quarantine.add(decoded_topic(spark, data_dir).where(F.col("status") == REJECTED))
+    quarantine.add(rejected_records(spark, data_dir))
     return quarantine.read().select(*RECORD_KEY, "reason", payload_text(F.col("value")).alias("value_text"))
 
 
@@ -137,9 +137,9 @@ def topic_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- table sync
 
-def _seeded_table(spark: SparkSession, data_dir: str, work: str) -> ProductTable:
+def _seeded_table(spark: SparkSession, data_dir: str, work: str, positions: Positions | None = None) -> ProductTable:
     table = ProductTable(spark, f"{work}/table")
-    table.write_snapshot(read_product_rows(spark, data_dir).select(*RELATIONAL.fieldNames()), "snapshot-seed")
+    table.write_snapshot(read_product_rows(spark, data_dir), "snapshot-seed", positions)
     return table
 
 
@@ -147,10 +147,29 @@ def topic_sync_table(spark: SparkSession, data_dir: str, out: str | None = None)
     """Upsert the topic into a table seeded with the stored rows; newest version per id wins."""
     work = out or new_work_dir(spark, "topic-sync")
     table = _seeded_table(spark, data_dir, work)
-    S.sync_table(_stream(spark, data_dir), table, f"{work}/checkpoint", f"{work}/state")
+    S.sync_table(_stream(spark, data_dir), table, f"{work}/checkpoint")
     return table.read()
 
 
+def continuous_ingest(spark: SparkSession, data_dir: str, runs: int = 3, max_records: int = 10_000_000,
+                      out: str | None = None) -> DataFrame:
+    """Sync the table with a growing topic in several runs, each going on where the last one stopped.
+
+    Of each partition's offsets, every run sees an equal share more than the
+    one before. Returns the table's rows with the number of ``versions`` applied to each and the
+    ``last_run`` that changed it (both 0 for rows that the topic doesn't touch).
+    """
+    work = out or new_work_dir(spark, "continuous-ingest")
+    table = _seeded_table(spark, data_dir, work)
+    ends = O.partition_ends(topic_snapshot(spark, data_dir)).collect()  # one row per topic partition
+    for run in range(1, runs + 1):
+        there = {(r["topic"], r["partition"]): -(-r["end_offset"] * run // runs) for r in ends}
+        S.sync_table(_stream(spark, data_dir).where(~S.unread(there)), table, f"{work}/checkpoint-{run}",
+                     max_records=max_records)
+    return table.read_with_source().select("id", "name", "category", "stock", "available", "updated_date", "discount",
+                                           F.col("_versions").alias("versions"), F.col("_run").alias("last_run"))
+
+
 def start_positions(commits: DataFrame, records: DataFrame, group: str, topic: str) -> DataFrame:
     """Where a group resumes per partition: its latest commit when within the
     partition, else the earliest offset (0)."""
@@ -163,28 +182,14 @@ def start_positions(commits: DataFrame, records: DataFrame, group: str, topic: s
                     .cast("bigint").alias("start_offset"))
 
 
-def kafka_starting_offsets(starts: DataFrame) -> str:
-    """``startingOffsets`` JSON for the Kafka source (one entry per partition)."""
-    import json
-    table: dict = {}
-    for r in starts.collect():  # one row per topic partition
-        table.setdefault(r["topic"], {})[str(r["partition"])] = int(r["start_offset"])
-    return json.dumps(table)
-
-
 def topic_sync_restart(spark: SparkSession, data_dir: str, group: str = "catalog-sync",
                        topic: str = DEFAULT_TOPIC, out: str | None = None) -> DataFrame:
     """Resume the sync from the group's committed positions and apply only later records."""
     work = out or new_work_dir(spark, "topic-sync-restart")
-    table = _seeded_table(spark, data_dir, work)
     starts = start_positions(read_offset_commits(spark, data_dir), topic_snapshot(spark, data_dir), group, topic)
-    starts = starts.collect()  # one row per topic partition
-    cond = F.lit(False)
-    for r in starts:
-        cond = cond | ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
-                       & (F.col("offset") >= r["start_offset"]))
-    stream = _stream(spark, data_dir).where(cond)
-    S.sync_table(stream, table, f"{work}/checkpoint", f"{work}/state")
+    positions = {(r["topic"], r["partition"]): r["start_offset"] for r in starts.collect()}  # one row per partition
+    table = _seeded_table(spark, data_dir, work, positions)
+    S.sync_table(_stream(spark, data_dir).where(F.col("topic") == topic), table, f"{work}/checkpoint")
     return table.read().select("id", "name", "category", "price_info", "stock", "updated_date",
                                "available", "discount")
 
@@ -214,6 +219,44 @@ def load_topic(spark: SparkSession, n: int, out: str, topic: str = DEFAULT_TOPIC
         "topic", "partition", "offset", "id")
 
 
+def loaded_messages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Load as many generated products as the stored table has rows; returns the published messages, read back.
+
+    ``milestone`` marks the records that report the progress of the load.
+    """
+    path = f"{out or new_work_dir(spark, 'load-topic')}/topic"
+    step = 100_000
+    load_topic(spark, read_product_rows(spark, data_dir).count(), path, step=step)
+    value = F.col("value").cast("string")
+    id = F.get_json_object(value, "$.id").cast("bigint")
+    return spark.read.parquet(path).select(id.alias("id"), "key", value.alias("value"), (id % step == 0).alias("milestone"))
+
+
+def normalize_topic(spark: SparkSession, data_dir: str, out: str | None = None, topic: str = DEFAULT_TOPIC,
+                    partitions: int = 6) -> DataFrame:
+    """Publish a clean copy of the topic, with one form for all payloads, and a dead-letter topic.
+
+    Clean messages hold exactly the typed fields, dates as ``[y,m,d]`` and nulls written out. Records
+    that can't be loaded keep their bytes and have their reason as key; JSON ``null`` is left out.
+    Returns each record with its ``target`` (``clean`` or ``dead_letter``), ``reason``, ``id`` and published ``value``.
+    """
+    work = out or new_work_dir(spark, "normalize-topic")
+    decoded = encode_messages(decode_strict(topic_snapshot(spark, data_dir), unknown_keys="ignore"))
+    clean = (F.col("status") == ACCEPTED) & F.col("id").isNotNull()
+    records = decoded.where(F.col("status").isin(ACCEPTED, REJECTED)).select(
+        *RECORD_KEY, F.when(clean, "clean").otherwise("dead_letter").alias("target"),
+        F.when(~clean, F.coalesce("reason", F.lit("null_id"))).alias("reason"), F.when(clean, F.col("id")).alias("id"),
+        F.when(clean, F.encode("message", "UTF-8")).otherwise(F.col("value")).alias("value"))
+    distinct_records(records).write.parquet(f"{work}/normalized")  # decoded once for both topics
+    normalized = spark.read.parquet(f"{work}/normalized")
+    for target in ("clean", "dead_letter"):
+        # Records stay in their partition and their order.
+        messages = normalized.where(F.col("target") == target).select(
+            F.encode("reason", "UTF-8").alias("key"), "value", "partition", F.col("offset").alias("source_offset"))
+        publish_to_dump(messages, f"{work}/{target}", f"{topic}.{target}", partitions, order=["source_offset"])
+    return normalized
+
+
 def table_to_topic(spark: SparkSession, data_dir: str, out: str | None = None,
                    topic: str = DEFAULT_TOPIC, partitions: int = 6) -> DataFrame:
     """Republish the stored table as product messages (dates as [y,m,d], nulls written)."""
@@ -233,18 +276,11 @@ def _relational_to_product():
     return [(snake_case(f.name) if f.name != "attributes" else None, f) for f in PRODUCT.fields]
 
 
-def _shared_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted versions with an id (unknown keys ignored) from the shared decoding."""
-    d = decoded_topic(spark, data_dir)
-    return d.where((F.col("status_ignore") == ACCEPTED) & F.col("id").isNotNull()).select(
-        *RECORD_KEY, "timestamp", "value", "id")
-
-
 def rekey_topic(spark: SparkSession, data_dir: str, partitions: int = 12, out: str | None = None,
                 topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Republish accepted versions keyed by id so all versions of a product share a partition."""
     work = out or new_work_dir(spark, "rekey")
-    v = _shared_versions(spark, data_dir)
+    v = versions(spark, data_dir, ["timestamp", "value", "id"])
     msgs = v.select(F.col("id").cast("string").alias("key"), "value",
                     F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(partitions)).cast("int").alias("partition"),
                     F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
@@ -258,7 +294,7 @@ def compact_topic(spark: SparkSession, data_dir: str, out: str | None = None, to
                   partitions: int = 6) -> DataFrame:
     """Newest raw payload per product id, keyed by id, published to an output topic."""
     work = out or new_work_dir(spark, "compact")
-    v = _shared_versions(spark, data_dir)
+    v = versions(spark, data_dir, ["timestamp", "value", "id"])
     lt = latest_versions(v, fields=["id"])
     msgs = lt.select(F.col("id").cast("string").alias("key"), "value",
                      F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
@@ -341,10 +377,8 @@ def run_job(spark: SparkSession, data_dir: str, job: str = "validate") -> DataFr
     else:
         work = new_work_dir(spark, "sync")
         table = _seeded_table(spark, data_dir, work)
-        before = table.read_with_positions()
-        S.sync_table(_stream(spark, data_dir), table, f"{work}/checkpoint", f"{work}/state")
-        after = table.read_with_positions()
-        rows_out = after.where(F.col("_src_offset").isNotNull()).join(before.select("id"), "id", "left").count()
+        S.sync_table(_stream(spark, data_dir), table, f"{work}/checkpoint")
+        rows_out = table.read_with_source().where(F.col("_src_offset").isNotNull()).count()
         rejected = R.validation_counts(records).first()["rejected"]
     seconds = time.monotonic() - started
     print(f"job {job} finished in {seconds:.2f}s")

@@ -13,9 +13,8 @@ from catalog_ingest.operators.encode import flatten_products as _flatten
 from catalog_ingest.operators.encode import pack_struct_columns as _pack
 from catalog_ingest.operators.encode import to_relational as _to_relational
 from catalog_ingest.operators.encode import unpack_struct_columns as _unpack
-from catalog_ingest.functions.text import payload_text as text_of
 from catalog_ingest.operators.versions import latest_versions
-from catalog_ingest.plans.decoded import decoded_topic, strict_view
+from catalog_ingest.operators.decode import ACCEPTED, REJECTED, decode_strict
 from catalog_ingest.schema import PRODUCT_FIELDS, RECORD_KEY, RELATIONAL
 from catalog_ingest.sources.tables import (read_archive_lines, read_offset_commits, read_product_rows,
                                            scan_id_ranges)
@@ -28,15 +27,15 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def versions(spark: SparkSession, data_dir: str, cols: list[str] | None = None) -> DataFrame:
     """Distinct accepted versions with an id (unknown keys ignored)."""
-    cols = cols or ["timestamp", "value", *PRODUCT_FIELDS]
-    d = decoded_topic(spark, data_dir)
-    v = strict_view(d, "ignore").where(F.col("id").isNotNull())
-    keep = list(dict.fromkeys([*RECORD_KEY, *cols]))
-    return v.select(*keep)
+    decoded = decode_strict(_topic(spark, data_dir), unknown_keys="ignore")
+    keep = dict.fromkeys([*RECORD_KEY, *(cols or ["timestamp", "value", *PRODUCT_FIELDS])])
+    return distinct_records(decoded.where((F.col("status") == ACCEPTED) & F.col("id").isNotNull()).select(*keep))
 
 
-def latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_versions(versions(spark, data_dir))
+def latest(spark: SparkSession, data_dir: str, cols: list[str] | None = None) -> DataFrame:
+    """Newest version of every product, with only the fields ``cols`` if given."""
+    cols = cols or PRODUCT_FIELDS
+    return latest_versions(versions(spark, data_dir, ["timestamp", "id", *cols]), cols)
 
 
 # ------------------------------------------------------------ decoding views
@@ -50,23 +49,25 @@ def parse_lenient(spark, data_dir):
 
 
 def parse_strict(spark, data_dir):
-    d = strict_view(decoded_topic(spark, data_dir), "reject")
-    return d.select(*RECORD_KEY, *PRODUCT_FIELDS)
+    accepted = decode_strict(_topic(spark, data_dir)).where(F.col("status") == ACCEPTED)
+    return distinct_records(accepted.select(*RECORD_KEY, *PRODUCT_FIELDS))
 
 
 def parse_strict_ignore_unknown(spark, data_dir):
-    s = strict_view(decoded_topic(spark, data_dir), "ignore")
-    return s.select(*RECORD_KEY, "id", "name", "category", "tags", "createdDate", "updatedDate", "priceInfo",
-                    "available", "stock", "weight", "discount", "expiryDate")
+    accepted = decode_strict(_topic(spark, data_dir), unknown_keys="ignore").where(F.col("status") == ACCEPTED)
+    return distinct_records(accepted.select(
+        *RECORD_KEY, "id", "name", "category", "tags", "createdDate", "updatedDate", "priceInfo", "available", "stock",
+        "weight", "discount", "expiryDate"))
 
 
-def _quarantine(spark, data_dir):
-    d = decoded_topic(spark, data_dir).where(F.col("status") == "rejected")
-    return d.select(*RECORD_KEY, "reason", text_of(F.col("value")).alias("value_text"))
+def rejected_records(spark, data_dir):
+    """Distinct records that strict decoding rejects, with reason and payload bytes."""
+    rejected = decode_strict(_topic(spark, data_dir)).where(F.col("status") == REJECTED)
+    return distinct_records(rejected.select(*RECORD_KEY, "reason", "value"))
 
 
 def reject_reason_summary(spark, data_dir):
-    return R.reject_reason_summary(_quarantine(spark, data_dir))
+    return R.reject_reason_summary(rejected_records(spark, data_dir).drop("value"))
 
 
 def lenient_strict_diff(spark, data_dir):
@@ -128,9 +129,9 @@ def oversized_payloads(spark, data_dir, max_bytes: int = 4096):
 # --------------------------------------------------------- versions, catalog
 
 def latest_product_versions(spark, data_dir):
-    return latest(spark, data_dir).select(
-        "id", "topic", "partition", "offset", "timestamp", "versions", "name", "category", "priceInfo",
-        "stock", "available", "updatedDate", "barcode", "sku")
+    fields = ["name", "category", "priceInfo", "stock", "available", "updatedDate", "barcode", "sku"]
+    return latest(spark, data_dir, fields).select(
+        "id", "topic", "partition", "offset", "timestamp", "versions", *fields)
 
 
 def version_counts(spark, data_dir):
@@ -158,11 +159,11 @@ def field_change_log(spark, data_dir):
 
 
 def category_stock_summary(spark, data_dir):
-    return C.category_stock_summary(latest(spark, data_dir))
+    return C.category_stock_summary(latest(spark, data_dir, ["category", "available", "stock", "priceInfo"]))
 
 
 def manufacturer_directory(spark, data_dir):
-    return C.manufacturer_directory(latest(spark, data_dir))
+    return C.manufacturer_directory(latest(spark, data_dir, ["manufacturer", "details"]))
 
 
 def flatten_products(spark, data_dir):
@@ -170,7 +171,7 @@ def flatten_products(spark, data_dir):
 
 
 def tags_exploded(spark, data_dir):
-    return C.tags_exploded(latest(spark, data_dir).where(F.col("tags").isNotNull()))
+    return C.tags_exploded(latest(spark, data_dir, ["tags"]).where(F.col("tags").isNotNull()))
 
 
 def category_variants(spark, data_dir):
@@ -178,11 +179,11 @@ def category_variants(spark, data_dir):
 
 
 def duplicate_barcode_groups(spark, data_dir):
-    return C.duplicate_barcodes(latest(spark, data_dir))
+    return C.duplicate_barcodes(latest(spark, data_dir, ["barcode"]))
 
 
 def barcode_validation(spark, data_dir):
-    return C.barcode_validation(latest(spark, data_dir))
+    return C.barcode_validation(latest(spark, data_dir, ["barcode"]))
 
 
 def field_domain_violations(spark, data_dir):
@@ -199,7 +200,7 @@ def id_gap_ranges(spark, data_dir):
 
 def sync_changelog(spark, data_dir):
     """What the table sync does per id: insert or update, with both dates."""
-    lt = latest(spark, data_dir)
+    lt = latest(spark, data_dir, ["updatedDate"])
     stored = read_product_rows(spark, data_dir).select(
         "id", F.col("updated_date").alias("old_updated_date"), F.lit(True).alias("_stored"))
     j = lt.join(stored, "id", "left")

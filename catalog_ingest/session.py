@@ -66,3 +66,30 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop path, fully named, and its file system."""
+    plain = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = plain.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.makeQualified(plain), files
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in ``folder`` but for hidden ones; none if there is no such folder."""
+    path, files = _file_system(spark, folder)
+    names = [found.getPath().getName() for found in files.listStatus(path)] if files.exists(path) else []
+    return [name for name in names if name[0] not in "._"]
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, whole or not at all; fails if it is there already."""
+    target, files = _file_system(spark, path)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    draft = hadoop.Path(target.getParent(), f".draft-{uuid.uuid4().hex}")
+    out = files.create(draft)
+    out.write(text.encode("utf-8"))
+    out.close()
+    context = hadoop.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    context.rename(draft, target, no_options)

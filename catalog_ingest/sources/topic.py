@@ -9,6 +9,8 @@ can appear more than once; :func:`distinct_records` keeps it once.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from catalog_ingest.schema import RECORD_KEY, TOPIC
@@ -69,12 +71,17 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
-                      max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Kafka topic as a stream from the earliest offset (connector needed; untested offline)."""
+                      max_offsets_per_trigger: int | None = None,
+                      positions: dict[tuple[str, int], int] | None = None) -> DataFrame:
+    """Kafka topic as a stream from ``positions`` (next offset by topic and partition, as a product
+    table holds them) or else the earliest offset. Connector needed; untested offline."""
+    starts: dict[str, dict[str, int]] = {}
+    for (name, partition), offset in (positions or {}).items():
+        starts.setdefault(name, {})[str(partition)] = offset
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
-              .option("startingOffsets", "earliest"))
+              .option("startingOffsets", json.dumps(starts) if starts else "earliest"))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load()

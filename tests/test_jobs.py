@@ -96,7 +96,7 @@ def test_table_load_and_sync(spark, folder):
     from catalog_ingest.streaming.jobs import sync_table
     from catalog_ingest.sources.topic import topic_path
     table = ProductTable(spark, f"{work}/table")
-    sync_table(read_topic_stream(spark, topic_path(folder)), table, f"{work}/checkpoint2", f"{work}/state2")
+    sync_table(read_topic_stream(spark, topic_path(folder)), table, f"{work}/checkpoint2")
     again = sorted(tuple(r) for r in table.read().collect())
     assert again == sorted(tuple(r) for r in synced.collect())
 
