@@ -1,10 +1,10 @@
 """Byte-level BPE: encoding by replaying the ranked merges over a vocabulary of words, and decoding.
 
-A task treats the distinct words of a batch of documents as one corpus. An
-inverted index holds, for each merge, the positions where its token pair
-stands. Merges are taken in rank order; each touches only the positions in its
-list and their neighbours. The ids of a text don't depend on what else is in
-the batch.
+A task treats the distinct words of a batch of documents as one corpus and merges them
+together: in each round, every word takes its merge of lowest rank, and only the pairs
+beside it are looked up again. Very long words, which would need many rounds, go through
+an inverted index from merges to positions, taken in rank order. The ids of a text don't
+depend on what else is in the batch.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 # The split pattern that belongs to the published rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KNOWN_WORDS = 400_000  # encodings a worker remembers; older ones are worked out again
+LONG_WORD = 100  # bytes
+NO_MERGE = np.iinfo(np.int32).max
 Ranks = dict[bytes, int]
 
 
@@ -93,11 +95,66 @@ def replay_merges(words: Iterable[bytes], ranks: Ranks) -> list[list[int]]:
     return out
 
 
+class MergeTable:
+    """Merges by the numbers of the two tokens they join."""
+
+    def __init__(self, ranks: Ranks):
+        self.width = max(ranks.values()) + 1
+        merges = {}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    merges[left * self.width + right] = rank
+        self.pairs = np.array(sorted(merges), np.int64)
+        self.merged = np.array([merges[pair] for pair in self.pairs.tolist()], np.int32)
+        self.single = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the merge of each pair, ``NO_MERGE`` if there is none."""
+        pair = left.astype(np.int64) * self.width + right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.merged[at], NO_MERGE)
+
+    def tokens(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words, one after the other, and how many each word has."""
+        token = self.single[np.frombuffer(b"".join(words), np.uint8)]
+        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        rank = np.full(len(token), NO_MERGE, np.int32)  # of the pair that starts at each token
+
+        def look_up(at: np.ndarray) -> None:
+            at = at[(at >= 0) & (at < len(token) - 1)]
+            same = word[at] == word[at + 1]
+            rank[at] = NO_MERGE
+            rank[at[same]] = self.rank(token[at[same]], token[at[same] + 1])
+
+        look_up(np.arange(len(token)))
+        done = []
+        while len(token):
+            start = np.flatnonzero(np.diff(word, prepend=-1))
+            lowest = np.repeat(np.minimum.reduceat(rank, start), np.diff(start, append=len(token)))
+            left = lowest < NO_MERGE
+            done.append((token[~left], word[~left]))
+            token, word, rank, lowest = token[left], word[left], rank[left], lowest[left]
+            found = np.flatnonzero(rank == lowest)
+            found = found[np.diff(word[found], prepend=-1) > 0]  # the leftmost of equal merges
+            token[found] = rank[found]
+            kept = np.ones(len(token), bool)
+            kept[found + 1] = False
+            token, word, rank = token[kept], word[kept], rank[kept]
+            at = found - np.arange(len(found))
+            rank[at[at == len(token) - 1]] = NO_MERGE
+            look_up(np.concatenate([at - 1, at]))
+        token, word = (np.concatenate(parts) for parts in zip(*done)) if done else (token, word)
+        return token[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
+
+
 class Encoder:
     """Encodes texts, remembering the words seen."""
 
     def __init__(self, ranks: Ranks):
         self.ranks, self.known = ranks, {}
+        self.merges = MergeTable(ranks)
         self.split = regex.compile(SPLIT_PATTERN).findall
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes | None]:
@@ -107,10 +164,16 @@ class Encoder:
             self.known.clear()
         new = list({word for words in pieces for word in words} - self.known.keys())
         raw = [word.encode("utf-8", "surrogatepass") for word in new]
-        whole = [self.ranks.get(word) for word in raw]  # a word that is a token needs no merges
-        merged = iter(replay_merges((w for w, rank in zip(raw, whole) if rank is None), self.ranks))
-        for word, rank in zip(new, whole):
-            self.known[word] = np.array(next(merged) if rank is None else [rank], "<u4").tobytes()
+        self.known.update((word, np.array([self.ranks[data]], "<u4").tobytes())  # a token needs no merges
+                          for word, data in zip(new, raw) if data in self.ranks)
+        short, long = ([(word, data) for word, data in zip(new, raw)
+                        if data not in self.ranks and (len(data) > LONG_WORD) == is_long] for is_long in (False, True))
+        ids, sizes = self.merges.tokens([data for _, data in short])
+        packed, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
+        for (word, _), start, end in zip(short, [0, *ends], ends):
+            self.known[word] = packed[start:end]
+        for (word, _), merged in zip(long, replay_merges((data for _, data in long), self.ranks)):
+            self.known[word] = np.array(merged, "<u4").tobytes()
         return [b"".join(map(self.known.__getitem__, words)) for words in pieces]
 
 
