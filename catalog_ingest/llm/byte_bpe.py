@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 # The split pattern that belongs to the published rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_WORDS = 400_000  # encodings a worker remembers; older ones are worked out again
+KNOWN_WORDS = 100_000  # encodings a worker remembers; older ones are worked out again
 LONG_WORD = 100  # bytes
 NO_MERGE = np.iinfo(np.int32).max
 Ranks = dict[bytes, int]
