@@ -201,3 +201,50 @@ def id_gap_ranges(versions: DataFrame) -> DataFrame:
     gaps = linked.where(F.col("has_prev") & (F.col("id") > F.col("prev_id") + 1))
     return gaps.select((F.col("prev_id") + 1).alias("gap_start"), (F.col("id") - 1).alias("gap_end"),
                        (F.col("id") - F.col("prev_id") - 1).alias("missing"))
+
+
+def daily_stock_history(versions: DataFrame) -> DataFrame:
+    """Products, available ones and stock by category, on every UTC day that has a version.
+
+    A product counts with its last version up to the day's end. Only changes are
+    added up: a version enters its category on its day and leaves it on the day of the
+    product's next one. So no product is repeated for days on which nothing happens to it.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("int"))
+    states = (versions.groupBy("id", day.alias("day"))
+              .agg(F.max_by(F.struct(canonical_category(F.col("category")).alias("category"), "available", "stock"),
+                            F.struct(*HISTORY_ORDER)).alias("_s")).select("id", "day", "_s.*")).checkpoint()
+    last = states.agg(F.max("day")).first()[0]
+    figures = [F.lit(1).cast("long").alias("products"), F.col("available").cast("long").alias("available_products"),
+               F.col("stock").cast("long").alias("total_stock")]
+    names = ["products", "available_products", "total_stock"]
+    spans = states.withColumn("until", F.lead("day").over(Window.partitionBy("id").orderBy("day")))  # a row for each day at most
+    entering = spans.where("category IS NOT NULL").select("category", "day", "until", *figures)
+    leaving = entering.where("until IS NOT NULL").select("category", F.col("until").alias("day"),
+                                                         *[(-F.col(name)).alias(name) for name in names])
+    changes = entering.drop("until").union(leaving).groupBy("category", "day").agg(
+        *[F.sum(name).alias(name) for name in names])
+    by_day = Window.partitionBy("category").orderBy("day")
+    totals = changes.select("category", "day", F.lead("day", 1).over(by_day).alias("until"),
+                            *[F.sum(name).over(by_day).alias(name) for name in names])
+    until = F.coalesce(F.date_sub("until", 1), F.lit(last))
+    return (totals.where("products > 0").withColumn("day", F.explode(F.sequence("day", until)))
+            .join(states.select("day").distinct(), "day").select("day", "category", *names))
+
+
+def search_index(latest: DataFrame) -> DataFrame:
+    """``term, id, occurrences, products, weight``: the words of every product's texts.
+
+    Words are runs of letters, combining marks and digits in lower case. The weight
+    ``occurrences * ln(all products / products with the term)`` is 0 for a term that all have.
+    """
+    texts = latest.select("id", F.concat(F.array("name", "description", "category"),
+                                         F.coalesce("tags", F.array().cast("array<string>"))).alias("texts")).checkpoint()
+    found = F.flatten(F.transform(F.filter("texts", lambda text: text.isNotNull()),
+                                  lambda text: F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))))
+    counts = (texts.select("id", F.explode(found).alias("term")).groupBy(F.lower("term").alias("term"), "id")
+              .agg(F.count("*").alias("occurrences")))
+    spread = counts.groupBy("term").agg(F.count("*").alias("products"))
+    return counts.join(spread, "term").select(
+        "term", "id", "occurrences", "products",
+        (F.col("occurrences") * F.log(F.lit(texts.count()) / F.col("products"))).alias("weight"))

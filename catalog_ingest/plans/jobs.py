@@ -16,19 +16,20 @@ from catalog_ingest.functions.text import payload_text
 from catalog_ingest.operators import archive as A
 from catalog_ingest.operators import offsets as O
 from catalog_ingest.operators import records as R
+from catalog_ingest.operators.catalog import search_index
 from catalog_ingest.operators.decode import ACCEPTED, REJECTED, decode_strict
 from catalog_ingest.operators.encode import encode_messages, to_relational, unpack_struct_columns
 from catalog_ingest.operators.generate import generate_products
 from catalog_ingest.operators.versions import latest_versions
 from catalog_ingest.schema import DEFAULT_TOPIC, PRODUCT, PRODUCT_FIELDS, RECORD_KEY, RELATIONAL
-from catalog_ingest.plans.reports import rejected_records, versions
+from catalog_ingest.plans.reports import latest, rejected_records, versions
 from catalog_ingest.session import new_work_dir
 from catalog_ingest.sinks.files import discard, write_text_archive
 from catalog_ingest.sinks.quarantine import Quarantine
 from catalog_ingest.sinks.table import Positions, ProductTable
 from catalog_ingest.sinks.topic import publish_to_dump
 from catalog_ingest.sources.tables import read_archive_lines, read_offset_commits, read_product_rows
-from catalog_ingest.sources.topic import distinct_records, read_topic_stream, topic_path, topic_snapshot
+from catalog_ingest.sources.topic import distinct_payloads, distinct_records, read_topic_stream, topic_path, topic_snapshot
 from catalog_ingest.streaming import jobs as S
 from catalog_ingest.streaming import monitor as M
 
@@ -47,10 +48,18 @@ def topic_to_json(spark: SparkSession, data_dir: str, cap: int | None = 1_000_00
     return spark.read.schema(PRODUCT).json(f"{work}/files")
 
 
+def catalog_search_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Keyword index over the current catalog, stored in the order of terms, so that a look-up reads few files."""
+    work = out or new_work_dir(spark, "search-index")
+    index = search_index(latest(spark, data_dir, ["name", "description", "category", "tags"]))
+    index.repartitionByRange("term", "id").sortWithinPartitions("term", "id").write.parquet(f"{work}/index")
+    return spark.read.parquet(f"{work}/index")
+
+
 def topic_to_archive(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Raw copy of every payload as text part files (bounded snapshot read)."""
     work = out or new_work_dir(spark, "topic-to-archive")
-    records = distinct_records(topic_snapshot(spark, data_dir).select(*RECORD_KEY, "value"))
+    records = distinct_payloads(topic_snapshot(spark, data_dir).select(*RECORD_KEY, "value"))
     texts = records.where(F.col("value").isNotNull()).select(payload_text(F.col("value")).alias("value"))
     write_text_archive(texts, f"{work}/archive")
     return spark.read.text(f"{work}/archive").withColumnRenamed("value", "line")

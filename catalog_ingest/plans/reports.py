@@ -16,6 +16,7 @@ from catalog_ingest.operators.encode import unpack_struct_columns as _unpack
 from catalog_ingest.operators.versions import latest_versions
 from catalog_ingest.operators.decode import ACCEPTED, REJECTED, decode_strict
 from catalog_ingest.schema import PRODUCT_FIELDS, RECORD_KEY, RELATIONAL
+from catalog_ingest.session import checkpoint_root
 from catalog_ingest.sources.tables import (read_archive_lines, read_offset_commits, read_product_rows,
                                            scan_id_ranges)
 from catalog_ingest.sources.topic import distinct_records, topic_snapshot
@@ -162,6 +163,11 @@ def category_stock_summary(spark, data_dir):
     return C.category_stock_summary(latest(spark, data_dir, ["category", "available", "stock", "priceInfo"]))
 
 
+def daily_stock_history(spark, data_dir):
+    checkpoint_root(spark)
+    return C.daily_stock_history(versions(spark, data_dir, ["timestamp", "id", "category", "available", "stock"]))
+
+
 def manufacturer_directory(spark, data_dir):
     return C.manufacturer_directory(latest(spark, data_dir, ["manufacturer", "details"]))
 

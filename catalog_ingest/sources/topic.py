@@ -14,6 +14,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from catalog_ingest.schema import RECORD_KEY, TOPIC
+from catalog_ingest.session import new_work_dir
 
 
 def topic_path(data_dir: str) -> str:
@@ -97,6 +98,19 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(RECORD_KEY)
 
 
+def distinct_payloads(df: DataFrame) -> DataFrame:
+    """:func:`distinct_records` for rows that carry whole payloads.
+
+    Keys that occur more than once are looked for first; only their rows are
+    shuffled with all they hold. The others stay where they were read.
+    """
+    keys = f"{new_work_dir(df.sparkSession, 'repeated-keys')}/keys"
+    df.groupBy(RECORD_KEY).count().where("count > 1").select(RECORD_KEY).write.parquet(keys)
+    repeated = df.sparkSession.read.parquet(keys)  # of known size, so Spark can choose to broadcast it
+    return df.join(repeated, RECORD_KEY, "left_anti").unionByName(
+        distinct_records(df.join(repeated, RECORD_KEY, "left_semi")))
+
+
 def topic_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of the product topic dump in ``data_dir``, copies included.
 
