@@ -13,10 +13,6 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def is_valid_utf8(value: Column) -> Column:
-    return F.is_valid_utf8(value.cast("string"))
-
-
 def strip_bom(text: Column) -> Column:
     """Drop one leading byte-order mark."""
     return F.when(text.startswith(BOM), F.substring(text, 2, 1 << 30)).otherwise(text)

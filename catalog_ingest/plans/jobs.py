@@ -21,7 +21,7 @@ from catalog_ingest.operators.decode import ACCEPTED, REJECTED, decode_strict
 from catalog_ingest.operators.encode import encode_messages, to_relational, unpack_struct_columns
 from catalog_ingest.operators.generate import generate_products
 from catalog_ingest.operators.versions import latest_versions
-from catalog_ingest.schema import DEFAULT_TOPIC, PRODUCT, PRODUCT_FIELDS, RECORD_KEY, RELATIONAL
+from catalog_ingest.schema import DEFAULT_TOPIC, PRODUCT, PRODUCT_FIELDS, RECORD_KEY
 from catalog_ingest.plans.reports import latest, rejected_records, versions
 from catalog_ingest.session import new_work_dir
 from catalog_ingest.sinks.files import discard, write_text_archive
