@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalog_ingest.llm.staging import free_name
+
 
 def _hash_of(lines: Column, start: Column, size: int) -> Column:
     """128 bits, as two seeds of the same 64-bit hash, so that chance matches don't occur."""
@@ -40,17 +42,21 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                           window: int = 3) -> DataFrame:
     """``docs`` with later occurrences of repeated lines cut out of ``text_col``.
 
-    Adds ``n_lines`` and ``n_removed_lines``. Every row comes back. Null and
+    Adds ``n_lines`` and ``n_removed_lines``, in place of columns of these names. Every row
+    comes back with all other columns. Null and
     empty texts, texts with fewer than ``window`` lines and rows without an id
     are unchanged. Rows that repeat an id with the same text count as one
     document, so neither loses lines to the other. Ties can't occur, as an id
     and a position name one occurrence.
     """
-    covered = repeated_lines(docs, id_col, text_col, window)
-    lines = F.split(text_col, "\n", -1)
-    kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_covered", i)), "\n")
-    return (docs.join(covered, docs[id_col] == covered["_id"], "left")
-            .withColumns({"n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"),
-                          "n_removed_lines": F.coalesce(F.size("_covered"), F.lit(0)).cast("long"),
-                          text_col: F.when(F.col("_covered").isNull(), F.col(text_col)).otherwise(kept)})
-            .drop("_id", "_covered"))
+    key, covered, lines = (free_name(name, docs.columns) for name in ("_id", "_covered", "_lines"))
+    cut = repeated_lines(docs, id_col, text_col, window).toDF(key, covered)
+    # Texts are split below the join, so that lines are looked up and not split again.
+    split = docs.withColumn(lines, F.split(text_col, "\n", -1)).drop(text_col)
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered)
+    text = F.array_join(F.when(F.col(covered).isNull(), F.col(lines)).otherwise(
+        F.transform(left, lambda i: F.get(lines, i))), "\n")
+    counts = {"n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"),
+              "n_removed_lines": F.coalesce(F.size(covered), F.lit(0)).cast("long")}
+    return (split.join(cut, F.col(id_col) == F.col(key), "left").withColumns(counts | {text_col: text})
+            .select(*dict.fromkeys([*docs.columns, *counts])))

@@ -108,6 +108,14 @@ def test_repeated_lines_of_rows_without_or_with_the_same_id(spark):
     assert rows == [("1", "a\nb\nc"), ("1", "a\nb\nc"), ("2", "x"), ("None", "a\nb\nc")]
 
 
+def test_very_long_text_of_repeated_lines(spark):
+    long = "\n".join(f"line {i % 50_000}" for i in range(100_000))
+    docs = spark.createDataFrame([(1, long, "own", 5), (2, long + "\nend", "own", 6)], "doc_id long, text string, _id string, _lines int")
+    rows = remove_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == ["\n".join(long.split("\n")[:50_000]), "end"]
+    assert [(r["_id"], r["_lines"], r.n_removed_lines) for r in rows] == [("own", 5, 50_000), ("own", 6, 100_000)]
+
+
 def test_benchmark_items_equal_brute_force(spark):
     draw = random.Random(7)
 
