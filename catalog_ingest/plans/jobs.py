@@ -45,7 +45,7 @@ def topic_to_json(spark: SparkSession, data_dir: str, cap: int | None = 1_000_00
     """Incremental, capped, leniently typed JSON-lines export of the topic."""
     work = out or new_work_dir(spark, "topic-to-json")
     S.export_json(_stream(spark, data_dir), f"{work}/files", f"{work}/checkpoint", cap=cap)
-    return spark.read.schema(PRODUCT).json(f"{work}/files")
+    return spark.read.schema(PRODUCT).json(f"{work}/files").select(*PRODUCT_FIELDS)
 
 
 def catalog_search_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -345,14 +345,12 @@ def archive_reload(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 def records_per_minute(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     work = out or new_work_dir(spark, "records-per-minute")
-    M.records_per_minute(_stream(spark, data_dir), f"{work}/result", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/result")
+    return M.records_per_minute(_stream(spark, data_dir), f"{work}/result", f"{work}/checkpoint")
 
 
 def reject_rate_per_window(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     work = out or new_work_dir(spark, "reject-rate")
-    M.reject_rate_per_window(_stream(spark, data_dir), f"{work}/result", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/result")
+    return M.reject_rate_per_window(_stream(spark, data_dir), f"{work}/result", f"{work}/checkpoint")
 
 
 # --------------------------------------------------------------- entry point

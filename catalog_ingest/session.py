@@ -18,23 +18,6 @@ def ensure_decoding_conf(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def prefer_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on local disk, spilled and
-    checkpointed incrementally) unless the session chose a provider.
-
-    Deduplicating a topic by (topic, partition, offset) keeps one key per
-    record seen; the default in-memory provider would hold all of them on
-    the heap.
-    """
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -84,11 +67,20 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
 def create_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file, whole or not at all; fails if it is there already."""
     target, files = _file_system(spark, path)
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    draft = hadoop.Path(target.getParent(), f".draft-{uuid.uuid4().hex}")
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target.getParent(), f".draft-{uuid.uuid4().hex}")
     out = files.create(draft)
     out.write(text.encode("utf-8"))
     out.close()
+    _rename(spark, draft, target)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished folder its final name; fails if that is taken."""
+    _rename(spark, _file_system(spark, source)[0], _file_system(spark, target)[0])
+
+
+def _rename(spark: SparkSession, source, target) -> None:
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     context = hadoop.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
     no_options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
-    context.rename(draft, target, no_options)
+    context.rename(source, target, no_options)
