@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from catalog_ingest.functions import json_leaves as J
+from catalog_ingest.functions.text import hmac_sha256_hex
 from catalog_ingest.operators.decode import stage
 from catalog_ingest.schema import PRODUCT, snake_case
 from catalog_ingest.session import ensure_decoding_conf
@@ -112,6 +113,20 @@ def encode_messages(df: DataFrame, product: T.StructType = PRODUCT,
     return df.withColumn("message", F.to_json(F.struct(*fields), NULLS_WRITTEN))
 
 
+def mask_contacts(products: DataFrame, secret: str) -> DataFrame:
+    """``products`` with stand-ins for the contact data in ``manufacturer``; equal texts get equal ones."""
+    maker = F.col("manufacturer")
+
+    def code(field: str) -> Column:
+        return hmac_sha256_hex(F.concat(F.lit(f"{field}:"), maker[field]), secret)
+
+    digits = [F.lpad(F.conv(F.substring(code("contactNumber"), at, 15), 16, 10), 19, "0") for at in (1, 16)]
+    return products.withColumn("manufacturer", F.when(maker.isNotNull(), maker
+        .withField("address", F.concat(F.substring(code("address"), 1, 32), F.lit(" Example Street")))
+        .withField("contactNumber", F.concat(F.lit("000-"), *digits))
+        .withField("email", F.concat(F.substring(code("email"), 1, 32), F.lit("@example.invalid")))))
+
+
 def flatten_products(df: DataFrame, product: T.StructType = PRODUCT) -> DataFrame:
     """One column per struct leaf (``struct_leaf`` in snake_case); ``attributes`` dropped."""
     cols = []

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalog_ingest.operators.ordered import running_max_before, with_neighbors
+from catalog_ingest.operators.ordered import dense_offsets, running_max_before, with_neighbors
 from catalog_ingest.schema import RECORD_KEY
 from catalog_ingest.sources.topic import distinct_records
 
@@ -161,3 +161,39 @@ def positions_after_drain(records: DataFrame, group: str) -> DataFrame:
     return d.groupBy("topic", "partition").agg(
         (F.max("offset") + 1).alias("next_offset"), F.count_distinct("offset").alias("records")
     ).select(F.lit(group).alias("group_id"), "topic", "partition", "next_offset", "records")
+
+
+def delivery_delay(commits: DataFrame, records: DataFrame, block: int = 10_000) -> DataFrame:
+    """How long records waited until each group had processed them, by partition.
+
+    A record reaches a group with the earliest commit beyond its offset; later rewinds don't undo
+    that. Commits outside the partition don't count. Quantiles are exact: delays are numbered in order over ranges,
+    so no task holds all those of a partition. ``block`` is the number of offsets that one join key covers.
+    """
+    of = ["group_id", "topic", "partition"]
+    seen = distinct_records(records.select(*RECORD_KEY, "timestamp"))
+    ends = partition_ends(records)
+    earlier = Window.partitionBy(*of).orderBy("commit_time", "committed_offset").rowsBetween(Window.unboundedPreceding, -1)
+    steps = (commits.join(ends, ["topic", "partition"]).where(F.col("committed_offset").between(0, F.col("end_offset")))
+             .withColumn("_from", F.coalesce(F.max("committed_offset").over(earlier), F.lit(0)))
+             .where("committed_offset > _from")
+             .select(*of, "commit_time", "_from", F.col("committed_offset").alias("_to"), F.explode(F.expr(
+                 f"sequence(_from div {block}, (committed_offset - 1) div {block})")).alias("_block")))
+    waited = F.greatest(F.unix_micros("commit_time") - F.unix_micros("timestamp"), F.lit(0))
+    delays = (seen.withColumn("_block", F.expr(f"offset div {block}")).join(steps, ["topic", "partition", "_block"])
+              .where("offset >= _from AND offset < _to").select(F.struct(*of).alias("_of"), waited.alias("_delay")))
+    numbered = dense_offsets(delays, "_of", ["_delay"])
+    totals = numbered.groupBy("_of").agg(F.count("*").alias("delivered"), F.max("_delay").alias("_max"))
+
+    def quantile(percent: int) -> Column:
+        place = F.expr(f"(delivered * {percent} + 99) div 100 - 1")
+        return F.max(F.when(F.col("offset") == place, F.col("_delay"))) / 1e6
+
+    found = numbered.join(totals, "_of").groupBy("_of", "delivered", "_max").agg(
+        quantile(50).alias("median_seconds"), quantile(95).alias("p95_seconds"))
+    sizes = seen.groupBy("topic", "partition").agg(F.count("*").alias("_records"))
+    delivered = F.coalesce("delivered", F.lit(0))
+    return (_group_partitions(commits, ends).join(sizes, ["topic", "partition"])
+            .join(found.select("_of.*", "delivered", "_max", "median_seconds", "p95_seconds"), of, "left")
+            .select(*of, delivered.alias("delivered"), (F.col("_records") - delivered).alias("waiting"),
+                    "median_seconds", "p95_seconds", (F.col("_max") / 1e6).alias("max_seconds")))

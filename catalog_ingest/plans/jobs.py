@@ -7,6 +7,7 @@ per run unless the caller passes its own.
 
 from __future__ import annotations
 
+import secrets
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from catalog_ingest.operators import offsets as O
 from catalog_ingest.operators import records as R
 from catalog_ingest.operators.catalog import search_index
 from catalog_ingest.operators.decode import ACCEPTED, REJECTED, decode_strict
-from catalog_ingest.operators.encode import encode_messages, to_relational, unpack_struct_columns
+from catalog_ingest.operators.encode import encode_messages, mask_contacts, to_relational, unpack_struct_columns
 from catalog_ingest.operators.generate import generate_products
 from catalog_ingest.operators.versions import latest_versions
 from catalog_ingest.schema import DEFAULT_TOPIC, PRODUCT, PRODUCT_FIELDS, RECORD_KEY
@@ -203,6 +204,41 @@ def topic_sync_restart(spark: SparkSession, data_dir: str, group: str = "catalog
                                "available", "discount")
 
 
+def undo_bad_load(spark: SparkSession, data_dir: str, start: str = "2026-03-05 00:00:00Z",
+                  end: str = "2026-03-05 12:00:00Z", out: str | None = None) -> DataFrame:
+    """Take the records from ``start`` until ``end`` back out of a synced table.
+
+    Each id whose row came from such a record gets its newest other version, else the row stored before the
+    sync, else is deleted. Returns these ids with what was done and the restored row; no other row is changed.
+    """
+    work = out or new_work_dir(spark, "undo-load")
+    table = _seeded_table(spark, data_dir, work)
+    S.sync_table(_stream(spark, data_dir), table, f"{work}/checkpoint")
+    records = topic_snapshot(spark, data_dir)
+    faulty = (F.col("timestamp") >= F.lit(start).cast("timestamp")) & (F.col("timestamp") < F.lit(end).cast("timestamp"))
+    places = records.where(faulty).select(F.col("partition").alias("_src_partition"), F.col("offset").alias("_src_offset"))
+    (table.read_with_source().join(places, ["_src_partition", "_src_offset"], "left_semi").select("id")
+     .write.parquet(f"{work}/affected"))
+    affected = spark.read.parquet(f"{work}/affected")
+    good = distinct_records(decode_strict(records.where(~faulty), unknown_keys="ignore").where(
+        F.col("status") == ACCEPTED).join(affected, "id", "left_semi").select(*RECORD_KEY, *PRODUCT_FIELDS))
+    before = read_product_rows(spark, data_dir)
+    row = [c for c in before.columns if c != "id"]
+    source = ["_src_offset", "_src_partition", "_versions"]
+    both = (affected.join(S.newest_rows(good).select("id", F.struct(*row, *source).alias("_version")), "id", "left")
+            .join(before.select("id", F.struct(*row).alias("_stored")), "id", "left"))
+    version = F.col("_version").isNotNull()
+    both.select("id", *[F.when(version, F.col(f"_version.{c}")).otherwise(F.col(f"_stored.{c}")).alias(c) for c in row],
+                "_version._src_offset", "_version._src_partition", F.coalesce("_version._versions", F.lit(0)).alias("_versions"),
+                F.lit(0).alias("_run"), (~version & F.col("_stored").isNull()).alias("_gone"),
+                F.when(version, "version").when(F.col("_stored").isNotNull(), "stored_row").otherwise("deleted").alias("action")
+                ).write.parquet(f"{work}/restored")
+    restored = spark.read.parquet(f"{work}/restored")
+    table.put(restored, "undo")
+    return restored.select("id", "action", F.col("_src_partition").alias("partition"), F.col("_src_offset").alias("offset"),
+                           "name", "category", "stock", "available", "updated_date", "discount")
+
+
 def committed_positions_after_drain(spark: SparkSession, data_dir: str, group: str = "catalog-sync",
                                     out: str | None = None) -> DataFrame:
     """Positions to commit after draining the topic, recorded durably."""
@@ -266,6 +302,54 @@ def normalize_topic(spark: SparkSession, data_dir: str, out: str | None = None,
     return normalized
 
 
+def migrate_topic(spark: SparkSession, data_dir: str, out: str | None = None, partitions: int = 6) -> DataFrame:
+    """Copy the usable records to a new topic, and set each consumer group to where it stopped.
+
+    Records keep their bytes, time, partition and order; their offsets are counted anew. Returns each group's old
+    and new position by partition, and how many records it still has to read.
+    """
+    work = out or new_work_dir(spark, "migrate-topic")
+    records = topic_snapshot(spark, data_dir)
+    usable = decode_strict(records, unknown_keys="ignore").where((F.col("status") == ACCEPTED) & F.col("id").isNotNull())
+    distinct_records(usable.select(*RECORD_KEY, "key", "value", "timestamp")).write.parquet(f"{work}/usable")
+    carried = spark.read.parquet(f"{work}/usable").withColumnsRenamed({"offset": "_old", "timestamp": "_time"})
+    for (topic,) in carried.select("topic").distinct().collect():  # a dump holds few topics
+        publish_to_dump(carried.where(F.col("topic") == topic).drop("topic"), f"{work}/topic", f"{topic}.migrated",
+                        partitions, order=["_old"], create_time=F.col("_time"))
+    starts = O.restart_positions(read_offset_commits(spark, data_dir), records).select(
+        "group_id", "topic", "partition", F.col("start_offset").alias("old_start"))
+    moved = (starts.join(carried.select("topic", "partition", "_old"), ["topic", "partition"], "left")
+             .groupBy("group_id", "topic", "partition", "old_start")
+             .agg(F.count_if(F.col("_old") < F.col("old_start")).alias("new_start"),
+                  F.count_if(F.col("_old") >= F.col("old_start")).alias("pending")))
+    moved.write.parquet(f"{work}/moved")
+    moved = spark.read.parquet(f"{work}/moved")
+    moved.select("group_id", F.concat("topic", F.lit(".migrated")).alias("topic"), "partition",
+                 F.col("new_start").alias("committed_offset"), F.current_timestamp().alias("commit_time"),
+                 F.lit(None).cast("string").alias("metadata")).write.parquet(f"{work}/commits")
+    return moved
+
+
+def masked_topic_copy(spark: SparkSession, data_dir: str, secret: str | None = None, out: str | None = None,
+                      topic: str = DEFAULT_TOPIC, partitions: int = 6) -> DataFrame:
+    """Publish the accepted records with stand-ins for the manufacturers' addresses, numbers and e-mails.
+
+    A stand-in depends only on the field, its text and ``secret``; a new secret is drawn if none is given.
+    """
+    work = out or new_work_dir(spark, "masked-topic")
+    decoded = decode_strict(topic_snapshot(spark, data_dir), unknown_keys="ignore").where(F.col("status") == ACCEPTED)
+    masked = encode_messages(mask_contacts(decoded, secret or secrets.token_hex(32)))
+    contact = F.col("manufacturer")
+    distinct_records(masked.select(
+        *RECORD_KEY, "id", contact["address"].alias("address"), contact["contactNumber"].alias("contact_number"),
+        contact["email"].alias("email"), F.col("message").alias("value"))).write.parquet(f"{work}/masked")
+    copy = spark.read.parquet(f"{work}/masked")
+    publish_to_dump(copy.select(F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"),
+                                "partition", F.col("offset").alias("_old")),
+                    f"{work}/topic", f"{topic}.masked", partitions, order=["_old"])
+    return copy
+
+
 def table_to_topic(spark: SparkSession, data_dir: str, out: str | None = None,
                    topic: str = DEFAULT_TOPIC, partitions: int = 6) -> DataFrame:
     """Republish the stored table as product messages (dates as [y,m,d], nulls written)."""

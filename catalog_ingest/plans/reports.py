@@ -13,13 +13,14 @@ from catalog_ingest.operators.encode import flatten_products as _flatten
 from catalog_ingest.operators.encode import pack_struct_columns as _pack
 from catalog_ingest.operators.encode import to_relational as _to_relational
 from catalog_ingest.operators.encode import unpack_struct_columns as _unpack
+from catalog_ingest.operators.inference import infer_schema
 from catalog_ingest.operators.versions import latest_versions
 from catalog_ingest.operators.decode import ACCEPTED, REJECTED, decode_strict
 from catalog_ingest.schema import PRODUCT_FIELDS, RECORD_KEY, RELATIONAL
 from catalog_ingest.session import checkpoint_root
 from catalog_ingest.sources.tables import (read_archive_lines, read_offset_commits, read_product_rows,
                                            scan_id_ranges)
-from catalog_ingest.sources.topic import distinct_records, topic_snapshot
+from catalog_ingest.sources.topic import distinct_records, read_topic_snapshot, topic_snapshot
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,3 +278,12 @@ def null_profile(spark, data_dir):
     """Missing values per column of the stored table, in one pass over it."""
     from catalog_ingest.operators.quality import null_profile as profile
     return profile(read_product_rows(spark, data_dir).select(*RELATIONAL.fieldNames()))
+
+
+def delivery_delay(spark, data_dir):
+    return O.delivery_delay(read_offset_commits(spark, data_dir), _topic(spark, data_dir))
+
+
+def infer_topic_schema(spark, data_dir, table: str = "supplier_topic"):
+    """Paths and kinds of value in the payloads of a topic whose schema isn't known."""
+    return infer_schema(read_topic_snapshot(spark, f"{data_dir.rstrip('/')}/{table}.parquet"))
