@@ -22,7 +22,8 @@ def payload_paths(payload: str) -> dict[str, set[str]]:
     """Path of every value in a JSON object, with the kinds found there."""
     found: dict[str, set[str]] = {}
     # Numbers are only told apart, so their digits don't matter.
-    whole = json.loads(payload, strict=False, parse_int=lambda _: 0, parse_float=lambda _: 0.0)
+    decoder = json.JSONDecoder(strict=False, parse_int=lambda _: 0, parse_float=lambda _: 0.0)
+    whole, _ = decoder.raw_decode(payload.lstrip(" \t\n\r"))  # whatever follows the object is passed over, as in decoding
     todo = list(whole.items())
     while todo:
         path, value = todo.pop()

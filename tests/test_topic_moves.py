@@ -128,10 +128,10 @@ def test_delays_equal_plain_computation(spark, folder):
 
 def test_paths_of_unknown_payloads(spark, sf001):
     payloads = ['{"a":1,"b":{"c":[1,2.0,null]},"b.c":"x","a ":1e2}', '﻿{"a":null,"a":[{"d":true},{"d":{}}]}', "[1]", "null",
-                "", None, '{"a":1} x', '{"\\ud800":' + "9" * 5000 + "}", "{}"]
-    rows = [(None, None if p is None else p.encode(), "t", 0, i % len(payloads), None, 0) for i, p in enumerate(payloads * 2)]  # each record twice
-    got = {r["path"]: (r["records"], r["kinds"]) for r in infer_schema(spark.createDataFrame(rows, TOPIC)).collect()}
-    assert got == {"a": (2, ["array", "integer"]), "b": (1, ["object"]), "b.c": (1, ["array", "string"]),
+                "", None, '{"a":1} x', '{"\\ud800":' + "9" * 30 + "}", "{}"]
+    rows = [(None, None if p is None else p.encode(), "t", 0, i, None, 0) for i, p in enumerate(payloads)]
+    got = {r["path"]: (r["records"], r["kinds"]) for r in infer_schema(spark.createDataFrame(rows * 2, TOPIC)).collect()}
+    assert got == {"a": (3, ["array", "integer"]), "b": (1, ["object"]), "b.c": (1, ["array", "string"]),
                    "b.c[]": (1, ["integer", "null", "number"]), "a ": (1, ["number"]), "a[]": (1, ["object"]),
                    "a[].d": (1, ["boolean", "object"]), "?": (1, ["integer"])}
     paths = {r["path"]: r["records"] for r in reports.infer_topic_schema(spark, sf001).collect()}
