@@ -22,12 +22,12 @@ from catalog_ingest.operators.decode import ACCEPTED, REJECTED, decode_strict
 from catalog_ingest.operators.encode import encode_messages, mask_contacts, to_relational, unpack_struct_columns
 from catalog_ingest.operators.generate import generate_products
 from catalog_ingest.operators.versions import latest_versions
-from catalog_ingest.schema import DEFAULT_TOPIC, PRODUCT, PRODUCT_FIELDS, RECORD_KEY
+from catalog_ingest.schema import DEFAULT_TOPIC, PRODUCT, PRODUCT_FIELDS, RECORD_KEY, RELATIONAL
 from catalog_ingest.plans.reports import latest, rejected_records, versions
 from catalog_ingest.session import new_work_dir
 from catalog_ingest.sinks.files import discard, write_text_archive
 from catalog_ingest.sinks.quarantine import Quarantine
-from catalog_ingest.sinks.table import Positions, ProductTable
+from catalog_ingest.sinks.table import Positions, ProductTable, kept_columns
 from catalog_ingest.sinks.topic import publish_to_dump
 from catalog_ingest.sources.tables import read_archive_lines, read_offset_commits, read_product_rows
 from catalog_ingest.sources.topic import distinct_payloads, distinct_records, read_topic_stream, topic_path, topic_snapshot
@@ -161,6 +161,19 @@ def topic_sync_table(spark: SparkSession, data_dir: str, out: str | None = None)
     return table.read()
 
 
+def sync_partial_updates(spark: SparkSession, data_dir: str, max_records: int = 10_000_000,
+                         out: str | None = None) -> DataFrame:
+    """Sync the table with producers that send only some fields; others keep their value.
+
+    Returns the table with structs restored; ``kept`` names the columns that an id's newest record left out.
+    """
+    work = out or new_work_dir(spark, "partial-sync")
+    table = _seeded_table(spark, data_dir, work)
+    S.sync_table(_stream(spark, data_dir), table, f"{work}/checkpoint", max_records=max_records, partial=True)
+    rows = table.read_with_source().withColumn("kept", kept_columns())
+    return unpack_struct_columns(rows.select(*RELATIONAL.fieldNames(), "kept"))
+
+
 def continuous_ingest(spark: SparkSession, data_dir: str, runs: int = 3, max_records: int = 10_000_000,
                       out: str | None = None) -> DataFrame:
     """Sync the table with a growing topic in several runs, each going on where the last one stopped.

@@ -11,8 +11,9 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 import plain_decoder
+from catalog_ingest.operators.encode import unpack_struct_columns
 from catalog_ingest.plans import jobs
-from catalog_ingest.schema import TOPIC
+from catalog_ingest.schema import PRIMITIVE_DEFAULTS, PRODUCT_FIELDS, TOPIC, snake_case
 from catalog_ingest.session import new_work_dir
 from catalog_ingest.sinks.table import ProductTable
 from catalog_ingest.sources.topic import read_topic_stream, topic_path
@@ -118,3 +119,27 @@ def test_two_writers_cannot_commit_the_same_number(spark, monkeypatch):
     monkeypatch.setattr(ProductTable, "entry", lambda self: stale)
     with pytest.raises(Exception, match="exist"):
         table.append(rows, "third")
+
+
+@pytest.mark.parametrize("name, max_records", [("sf0.001", 100), ("odd", 10_000_000)])
+def test_fields_left_out_keep_their_value(spark, sf001, odd_dir, name, max_records):
+    folder = {"sf0.001": sf001, "odd": odd_dir}[name]
+    columns = {snake_case(field): field for field in PRODUCT_FIELDS if field not in ("id", "attributes")}
+    topic = {(r["offset"], r["partition"]): r["value"] for r in pq.read_table(f"{folder}/product_topic.parquet").to_pylist()}
+    stored = {r["id"]: r for r in unpack_struct_columns(spark.read.parquet(f"{folder}/product_rows.parquet")).collect()}
+    want = {i: ({c: r[c] for c in columns}, []) for i, r in stored.items()}
+    blank = {c: PRIMITIVE_DEFAULTS.get(c) for c in columns}
+    for place in sorted(topic):
+        status, product = plain_decoder.decode_strict(topic[place], unknown_keys="ignore")
+        if status == "accepted" and product["id"] is not None:
+            keys, _ = json.JSONDecoder().raw_decode(topic[place].decode("utf-8-sig").lstrip())
+            row = dict(want.get(product["id"], (blank, []))[0])
+            row |= {c: product[field] for c, field in columns.items() if field in keys}
+            want[product["id"]] = (row, [c for c, field in columns.items() if field not in keys])
+    rows = jobs.sync_partial_updates(spark, folder, max_records).collect()
+    assert len(rows) == len(want) and any(kept for _, kept in want.values())
+    for r in rows:
+        row, kept = want[r["id"]]
+        plain = r.asDict(recursive=True)
+        assert r["kept"] == kept
+        assert {c: plain[c] for c in columns} == {c: v.asDict() if isinstance(v, Row) else v for c, v in row.items()}
