@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from catalog_ingest.functions import json_leaves as J
+from catalog_ingest.operators import models
 from catalog_ingest.operators.graph import connected_components
 from catalog_ingest.operators.models import classify_categories, near_duplicates, price_anomalies
 from catalog_ingest.plans.analytics import supplier_category_classifier
@@ -100,6 +103,47 @@ def test_near_duplicates_form_whole_groups(spark):
     assert got == {2: (1, 0.65), 3: (1, 0.825), 4: (1, 0.65)}
 
 
+def _grams(text: str) -> set[tuple[str, ...]]:
+    words = text.split()
+    return {tuple(words[i:i + 3]) for i in range(len(words) - 2)}
+
+
+@pytest.mark.parametrize("wide_band", [100, 2])
+def test_near_duplicates_equal_brute_force(spark, wide_band):
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices("abcdefgh", k=draw.randint(4, 9))) for _ in range(150)]
+    # Made-up families: long texts that differ in a few words, some just too far apart.
+    for base in range(3):
+        words = [f"{base}w{i}" for i in range(60)]
+        texts += [" ".join(draw.choice("xyz") if draw.random() < share else w for w in words)
+                  for share in (0.02, 0.05, 0.1) for _ in range(8)]
+    group = list(range(len(texts)))
+    for i, a in enumerate(map(_grams, texts)):
+        for j, b in enumerate(map(_grams, texts[:i])):
+            if len(a & b) > 0.75 * len(a | b):  # clearly close, so that hashing finds it
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    got = dict(enumerate(range(len(texts))))
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, description string")
+    got |= {r.id: r.duplicate_of for r in near_duplicates(rows, max_distance=0.25, wide_band=wide_band).collect()}
+    assert list(got.values()) == group
+    assert len(set(group)) < len(texts) - 20
+
+
+def test_a_common_phrase_does_not_pair_all_texts(spark, monkeypatch):
+    compared = []
+    linked = models._linked
+
+    def counted(pairs, *rest):
+        compared.append(pairs.distinct().count())
+        return linked(pairs, *rest)
+
+    monkeypatch.setattr(models, "_linked", counted)
+    rows = spark.range(1500).selectExpr("id", "concat_ws(' ', 'made of solid wood', transform(sequence(1, 12), "
+                                              "i -> concat('w', id * 20 + i))) AS description")
+    assert near_duplicates(rows).count() == 0
+    assert sum(compared) < 1500
+
+
 def test_integer_parts_and_type_suffixes(spark):
     texts = ["2.9999999999", "-2.99999999999999999", "1e3", '"7.5"', '"1d"', '"1.0F"', "3"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", F.try_parse_json("t").alias("v"))
