@@ -143,3 +143,18 @@ def test_fields_left_out_keep_their_value(spark, sf001, odd_dir, name, max_recor
         plain = r.asDict(recursive=True)
         assert r["kept"] == kept
         assert {c: plain[c] for c in columns} == {c: v.asDict() if isinstance(v, Row) else v for c, v in row.items()}
+
+
+@pytest.mark.parametrize("partial", [False, True])
+def test_a_merge_does_not_decode_its_records_again(spark, sf001, monkeypatch, partial):
+    write, plans = ProductTable._write, []
+
+    def watched(table, rows, name, parts):
+        plans.append(rows._jdf.queryExecution().withCachedData().toString())
+        return write(table, rows, name, parts)
+
+    monkeypatch.setattr(ProductTable, "_write", watched)
+    root = new_work_dir(spark, "decoded-once")
+    streams.sync_table(read_topic_stream(spark, topic_path(sf001)), ProductTable(spark, f"{root}/table"),
+                       f"{root}/checkpoint", partial=partial)
+    assert plans and all("InMemoryRelation" in plan for plan in plans)
