@@ -12,9 +12,10 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 import plain_decoder as rd
+from catalog_ingest.operators import encode
 from catalog_ingest.operators.encode import pack_struct_columns, to_relational, unpack_struct_columns
 from catalog_ingest.plans import jobs
-from catalog_ingest.schema import PRODUCT, RELATIONAL, TOPIC
+from catalog_ingest.schema import PRICE_INFO, PRODUCT, RELATIONAL, TOPIC
 from catalog_ingest.sources.topic import read_topic_stream
 from catalog_ingest.streaming.jobs import export_json
 
@@ -129,6 +130,19 @@ def test_unpack_dirty_text(spark):
     assert out[4]["price"] == 2.5 and out[4]["currency"] is None and out[4]["tax"] == 0.0
 
 
+def test_plain_struct_texts_are_read_in_one_step(spark, monkeypatch):
+    fields = "array<struct<text:string,error:string>>"
+    monkeypatch.setattr(encode, "read_each", lambda *_: F.raise_error(F.lit("read field by field")).cast(fields))
+    texts = ['{"price":1.5,"currency":"EUR","tax":null}', '{"price":2}', "{}", "null", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, price_info string")
+    found = unpack_struct_columns(rows, {"price_info": PRICE_INFO}).orderBy("id").collect()
+    assert [r["price_info"] and tuple(r["price_info"]) for r in found] == [
+        (1.5, "EUR", 0.0, 0.0), (2.0, None, 0.0, 0.0), (0.0, None, 0.0, 0.0), None, None]
+    quoted = spark.createDataFrame([(1, '{"price":"1.5"}')], "id long, price_info string")
+    with pytest.raises(Exception, match="read field by field"):
+        unpack_struct_columns(quoted, {"price_info": PRICE_INFO}).collect()
+
+
 def test_table_to_topic_law(spark, folder):
     msgs = jobs.table_to_topic(spark, folder)
     values = [r["value"].encode("utf-8") for r in msgs.collect()]
